@@ -286,14 +286,19 @@ def revenue_by_source(events: DataFrame, by: str = "traffic_source") -> DataFram
 def approx_funnel_stages(events: DataFrame, stages=STAGES, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per stage from HyperLogLog++ sketches.
 
-    Each estimate has relative standard deviation ``rsd``; sketches merge on
-    the map side, so no user list is ever shuffled.  Repeated rows cannot
-    change a sketch.
+    Each estimate has relative standard deviation ``rsd``.  One sketch per
+    stage is built by grouping on the event type (sketches merge on the map
+    side, so no user list is ever shuffled); repeated rows cannot change a
+    sketch.  The per-stage estimates are then turned into one row.
     """
-    user = F.col("user_id")
-    return events.agg(
+    per_stage = (
+        events.where(F.col("event_type").isin(list(stages)))
+        .groupBy("event_type")
+        .agg(F.approx_count_distinct("user_id", rsd).alias("_users"))
+    )
+    return per_stage.agg(
         *[
-            F.approx_count_distinct(F.when(F.col("event_type") == s, user), rsd)
+            F.coalesce(F.max(F.when(F.col("event_type") == s, F.col("_users"))), F.lit(0))
             .cast("double")
             .alias(c)
             for s, c in zip(stages, STAGE_COUNT_COLUMNS)

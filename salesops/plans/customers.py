@@ -270,7 +270,7 @@ WITH firsts AS (
   QUALIFY row_number() OVER (PARTITION BY customer_id, email ORDER BY row_seq) = 1),
 s AS (
   SELECT row_seq, customer_id,
-         lower(regexp_replace(email, '^[\\s\\x1c-\\x1f\\xa0\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{85}\\x{1680}]+|[\\s\\x1c-\\x1f\\xa0\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{85}\\x{1680}]+$', '', 'g')) AS email,
+         lower(replace(regexp_replace(email, '^[\\s\\x1c-\\x1f\\xa0\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{85}\\x{1680}]+|[\\s\\x1c-\\x1f\\xa0\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{85}\\x{1680}]+$', '', 'g'), 'İ', 'i̇')) AS email,
          age
   FROM firsts),
 f AS (

@@ -238,9 +238,11 @@ FROM r ORDER BY revenue DESC, traffic_source"""
 
 FUNNEL_METRICS_LONG_SQL = f"""
 WITH c AS ({FUNNEL_CONVERSION_SQL})
-UNPIVOT INCLUDE NULLS (SELECT CAST(stage1_views AS DOUBLE) AS stage1_views, CAST(stage2_cart AS DOUBLE) AS stage2_cart,
+, w AS (SELECT CAST(stage1_views AS DOUBLE) AS stage1_views, CAST(stage2_cart AS DOUBLE) AS stage2_cart,
                 CAST(stage3_checkout AS DOUBLE) AS stage3_checkout, CAST(stage4_payment AS DOUBLE) AS stage4_payment,
                 CAST(stage5_purchase AS DOUBLE) AS stage5_purchase, view_to_cart_rate, cart_to_checkout_rate,
                 checkout_to_payment_rate, payment_to_purchase_rate, overall_conversion_rate FROM c)
-ON COLUMNS(*) INTO NAME metric VALUE value
+SELECT metric, value FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN (stage1_views, stage2_cart, stage3_checkout,
+  stage4_payment, stage5_purchase, view_to_cart_rate, cart_to_checkout_rate, checkout_to_payment_rate,
+  payment_to_purchase_rate, overall_conversion_rate))
 """

@@ -227,3 +227,227 @@ def read_sales_csv(spark: SparkSession, sales_path: str, products_path: str) ->
     catalog = read_csv_table(spark, products_path, PRODUCTS)
     return sales, catalog
 
+
+
+# Reference SQL (DuckDB) of the queries above, over views named like the tables.
+
+
+def _r2_sql(x: str) -> str:
+    return f"(round_even(CAST({x} AS DOUBLE) * 100, 0) / 100 + 0.0)"
+
+
+def _pct_sql(a: str, b: str) -> str:
+    return _r2_sql(f"(CAST({a} AS DOUBLE) * 100) / nullif(CAST({b} AS DOUBLE), 0)")
+
+
+def _ratio_sql(a: str, b: str) -> str:
+    return _r2_sql(f"CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0)")
+
+
+_PERIODS_SQL = """
+m AS (SELECT CAST(date_trunc('month', max(sale_date)) AS TIMESTAMP) AS m FROM sale_records),
+labelled AS (
+  SELECT s.*,
+         CASE WHEN sale_date >= m THEN 'current'
+              WHEN sale_date >= m - INTERVAL 1 MONTH AND sale_date < m THEN 'previous'
+              WHEN sale_date >= m - INTERVAL 12 MONTH AND sale_date < m - INTERVAL 11 MONTH THEN 'last_year'
+         END AS period
+  FROM sale_records s, m),
+c AS (SELECT * EXCLUDE (period) FROM labelled WHERE period = 'current')
+"""
+
+LABEL_SALES_PERIODS_SQL = "WITH " + _PERIODS_SQL + "SELECT * FROM labelled WHERE period IS NOT NULL"
+
+
+def _core_sql(source: str, group: str = "") -> str:
+    select_key = f"{group}, " if group else ""
+    group_by = f" GROUP BY {group}" if group else ""
+    return f"""
+SELECT {select_key}CAST(total_orders AS BIGINT) AS total_orders, CAST(rev AS DOUBLE) AS total_revenue,
+       CAST(cost AS DOUBLE) AS total_cost, CAST(rev - cost AS DOUBLE) AS gross_profit,
+       CAST(unique_customers AS BIGINT) AS unique_customers, CAST(active_reps AS BIGINT) AS active_reps,
+       {_pct_sql('rev - cost', 'rev')} AS gross_margin_pct,
+       {_ratio_sql('rev', 'total_orders')} AS avg_order_value,
+       {_ratio_sql('rev', 'unique_customers')} AS revenue_per_customer
+FROM (SELECT {select_key}count(*) AS total_orders, coalesce(sum(amount), 0) AS rev, coalesce(sum(cost), 0) AS cost,
+             count(DISTINCT customer_id) AS unique_customers, count(DISTINCT sales_rep) AS active_reps
+      FROM {source}{group_by})"""
+
+
+MONTHLY_CORE_METRICS_SQL = "WITH " + _PERIODS_SQL + _core_sql("c")
+
+CORE_METRICS_FOR_MONTH_SQL = "WITH mc AS (SELECT * FROM sale_records WHERE sale_date >= TIMESTAMP '2024-03-01' AND sale_date < TIMESTAMP '2024-04-01')" + _core_sql("mc")
+
+MONTHLY_CORE_METRICS_HISTORY_SQL = (
+    "WITH h AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, * FROM sale_records)"
+    + _core_sql("h", "month")
+)
+
+GROWTH_METRICS_SQL = "WITH " + _PERIODS_SQL + f""", g AS (
+  SELECT coalesce(sum(amount) FILTER (WHERE period = 'current'), 0) AS cur,
+         coalesce(sum(amount) FILTER (WHERE period = 'previous'), 0) AS prev,
+         coalesce(sum(amount) FILTER (WHERE period = 'last_year'), 0) AS ly,
+         count(*) FILTER (WHERE period = 'current') AS co, count(*) FILTER (WHERE period = 'previous') AS po,
+         count(DISTINCT customer_id) FILTER (WHERE period = 'current') AS cc,
+         count(DISTINCT customer_id) FILTER (WHERE period = 'previous') AS pc
+  FROM labelled)
+SELECT CAST(cur AS DOUBLE) AS current_revenue, CAST(prev AS DOUBLE) AS previous_month_revenue,
+       CAST(ly AS DOUBLE) AS last_year_revenue, CAST(co AS BIGINT) AS current_orders,
+       CAST(po AS BIGINT) AS previous_orders, CAST(cc AS BIGINT) AS current_customers,
+       CAST(pc AS BIGINT) AS previous_customers,
+       {_pct_sql('cur - prev', 'prev')} AS mom_revenue_growth, {_pct_sql('cur - ly', 'ly')} AS yoy_revenue_growth,
+       {_pct_sql('co - po', 'po')} AS mom_order_growth, {_pct_sql('cc - pc', 'pc')} AS mom_customer_growth
+FROM g"""
+
+REGIONAL_PERFORMANCE_SQL = "WITH " + _PERIODS_SQL + f""", cur AS (
+  SELECT region, coalesce(sum(amount), 0) AS rev, coalesce(sum(cost), 0) AS cost, count(sale_id) AS orders,
+         count(DISTINCT customer_id) AS customers
+  FROM c WHERE region IS NOT NULL GROUP BY region),
+prev AS (SELECT region, coalesce(sum(amount), 0) AS prev FROM labelled WHERE period = 'previous' AND region IS NOT NULL GROUP BY region)
+SELECT region, CAST(rev AS DOUBLE) AS total_revenue, CAST(cost AS DOUBLE) AS total_cost,
+       CAST(orders AS BIGINT) AS total_orders, CAST(customers AS BIGINT) AS total_customers,
+       CAST(prev AS DOUBLE) AS previous_revenue, {_pct_sql('rev - cost', 'rev')} AS margin_pct,
+       {_ratio_sql('rev', 'orders')} AS avg_order_value, {_pct_sql('rev', 'sum(rev) OVER ()')} AS revenue_share,
+       {_pct_sql('rev - prev', 'prev')} AS mom_growth
+FROM cur LEFT JOIN prev USING (region)"""
+
+_REP_SQL = f"""r AS (
+  SELECT sales_rep, count(sale_id) AS deals, coalesce(sum(amount), 0) AS rev, coalesce(sum(cost), 0) AS cost,
+         count(DISTINCT customer_id) AS customers
+  FROM c WHERE sales_rep IS NOT NULL GROUP BY sales_rep),
+perf AS (
+  SELECT sales_rep, CAST(deals AS BIGINT) AS deals_closed, CAST(rev AS DOUBLE) AS total_revenue,
+         CAST(cost AS DOUBLE) AS total_cost, CAST(customers AS BIGINT) AS unique_customers,
+         {_pct_sql('rev - cost', 'rev')} AS margin_pct, {_ratio_sql('rev', 'deals')} AS avg_deal_size,
+         {_ratio_sql('deals', 'customers')} AS deals_per_customer,
+         CAST(rank() OVER (ORDER BY rev DESC) AS BIGINT) AS revenue_rank
+  FROM r)
+"""
+
+REP_PERFORMANCE_SQL = "WITH " + _PERIODS_SQL + ", " + _REP_SQL + "SELECT * FROM perf"
+
+TOP_REPS_SQL = (
+    "WITH " + _PERIODS_SQL + ", " + _REP_SQL
+    + "SELECT * EXCLUDE (total_cost) FROM perf ORDER BY total_revenue DESC, sales_rep LIMIT 10"
+)
+
+REP_REVENUE_SHARE_SQL = "WITH " + _PERIODS_SQL + f""", r AS (
+  SELECT sales_rep, coalesce(sum(amount), 0) AS rev FROM c WHERE sales_rep IS NOT NULL GROUP BY sales_rep)
+SELECT sales_rep, CAST(rev AS DOUBLE) AS total_revenue, {_pct_sql('rev', 'sum(rev) OVER ()')} AS revenue_share FROM r"""
+
+REP_MONTH_OVER_MONTH_SQL = "WITH " + _PERIODS_SQL + f""", cur AS (
+  SELECT sales_rep, coalesce(sum(amount), 0) AS rev FROM c WHERE sales_rep IS NOT NULL GROUP BY sales_rep),
+prev AS (SELECT sales_rep, coalesce(sum(amount), 0) AS prev FROM labelled WHERE period = 'previous' AND sales_rep IS NOT NULL GROUP BY sales_rep)
+SELECT sales_rep, CAST(rev AS DOUBLE) AS total_revenue, CAST(prev AS DOUBLE) AS previous_revenue,
+       {_pct_sql('rev - prev', 'prev')} AS mom_growth
+FROM cur LEFT JOIN prev USING (sales_rep)"""
+
+_CATEGORY_SQL = """k AS (
+  SELECT p.category, c.* FROM c JOIN products p ON c.product_id = p.product_id WHERE p.category IS NOT NULL)
+"""
+
+CATEGORY_PERFORMANCE_SQL = "WITH " + _PERIODS_SQL + ", " + _CATEGORY_SQL + f""", a AS (
+  SELECT category, count(sale_id) AS units, coalesce(sum(amount), 0) AS rev, coalesce(sum(cost), 0) AS cost,
+         count(DISTINCT customer_id) AS customers
+  FROM k GROUP BY category)
+SELECT category, CAST(units AS BIGINT) AS units_sold, CAST(rev AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS cost,
+       CAST(customers AS BIGINT) AS customers, {_pct_sql('rev - cost', 'rev')} AS margin_pct,
+       {_ratio_sql('rev', 'units')} AS avg_unit_price, {_pct_sql('rev', 'sum(rev) OVER ()')} AS revenue_contribution
+FROM a"""
+
+CATEGORY_REVENUE_RANK_SQL = "WITH " + _PERIODS_SQL + ", " + _CATEGORY_SQL + """, a AS (
+  SELECT category, coalesce(sum(amount), 0) AS rev FROM k GROUP BY category)
+SELECT category, CAST(rev AS DOUBLE) AS revenue, CAST(rank() OVER (ORDER BY rev DESC) AS BIGINT) AS revenue_rank FROM a"""
+
+EXECUTIVE_SUMMARY_SQL = "WITH " + _PERIODS_SQL + f""", e AS (
+  SELECT coalesce(sum(amount), 0) AS rev, coalesce(sum(cost), 0) AS cost, count(*) AS orders,
+         avg(amount) AS mean, count(DISTINCT customer_id) AS customers, count(DISTINCT CAST(sale_date AS DATE)) AS days
+  FROM c)
+SELECT {_r2_sql('rev')} AS total_revenue, {_r2_sql('rev - cost')} AS gross_profit,
+       {_pct_sql('rev - cost', 'rev')} AS gross_margin_pct, CAST(orders AS BIGINT) AS total_orders,
+       {_r2_sql('mean')} AS avg_order_value, CAST(customers AS BIGINT) AS total_customers,
+       {_ratio_sql('rev', 'customers')} AS customer_lifetime_value, {_ratio_sql('orders', 'customers')} AS orders_per_customer,
+       {_ratio_sql('rev', 'days')} AS avg_daily_revenue, {_ratio_sql('orders', 'days')} AS avg_daily_orders
+FROM e"""
+
+DAILY_REVENUE_SQL = "WITH " + _PERIODS_SQL + """
+SELECT CAST(sale_date AS DATE) AS sale_date, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue
+FROM c GROUP BY 1 ORDER BY 1"""
+
+SALES_WITH_CATEGORY_SQL = """
+SELECT s.*, p.category FROM sale_records s LEFT JOIN products p ON s.product_id = p.product_id"""
+
+MONTHLY_REGION_TREND_SQL = f"""
+WITH a AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, region, coalesce(sum(amount), 0) AS rev,
+         count(sale_id) AS orders
+  FROM sale_records WHERE region IS NOT NULL GROUP BY 1, 2)
+SELECT a.month, a.region, CAST(a.rev AS DOUBLE) AS revenue, CAST(a.orders AS BIGINT) AS orders,
+       CAST(b.rev AS DOUBLE) AS previous_revenue, {_pct_sql('a.rev - b.rev', 'b.rev')} AS mom_growth
+FROM a LEFT JOIN a b ON a.region = b.region AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
+
+MONTHLY_REP_SUMMARY_SQL = """
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, sales_rep, CAST(count(sale_id) AS BIGINT) AS orders,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS revenue, CAST(coalesce(sum(cost), 0) AS DECIMAL(18,2)) AS cost,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM sale_records WHERE sales_rep IS NOT NULL GROUP BY 1, 2"""
+
+CORE_METRICS_LONG_SQL = f"""
+WITH k AS ({MONTHLY_CORE_METRICS_SQL})
+, w AS (SELECT CAST(total_orders AS DOUBLE) AS total_orders, total_revenue, total_cost, gross_profit,
+        CAST(unique_customers AS DOUBLE) AS unique_customers, CAST(active_reps AS DOUBLE) AS active_reps,
+        gross_margin_pct, avg_order_value, revenue_per_customer FROM k)
+SELECT metric, value FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN (total_orders, total_revenue, total_cost,
+  gross_profit, unique_customers, active_reps, gross_margin_pct, avg_order_value, revenue_per_customer))"""
+
+SALE_AMOUNT_PERCENTILES_BY_REGION_SQL = """
+WITH v AS (
+  SELECT region, list_sort(list(CAST(amount * 100 AS BIGINT))) AS cents, count(*) AS n
+  FROM sale_records WHERE region IS NOT NULL AND amount IS NOT NULL GROUP BY region),
+q AS (
+  SELECT region, cents, p, (n - 1) * p AS pos FROM v,
+         (VALUES ('conservative', 0.25), ('expected', 0.5), ('aggressive', 0.9)) t(name, p)),
+i AS (
+  SELECT region, p, CAST(cents[CAST(floor(pos) AS BIGINT) + 1] AS DECIMAL(38, 10)) AS lo,
+         CAST(cents[CAST(ceil(pos) AS BIGINT) + 1] AS DECIMAL(38, 10)) AS hi,
+         CAST(pos - floor(pos) AS DECIMAL(38, 10)) AS t
+  FROM q),
+e AS (SELECT region, p, lo + (hi - lo) * t AS y FROM i),
+r AS (
+  SELECT region, p,
+         CASE WHEN y - floor(y) > 0.5 THEN floor(y) + 1
+              WHEN y - floor(y) < 0.5 THEN floor(y)
+              WHEN CAST(floor(y) AS BIGINT) % 2 = 0 THEN floor(y) ELSE floor(y) + 1 END / 100 AS v
+  FROM e)
+SELECT region,
+       CAST(max(v) FILTER (WHERE p = 0.25) AS DOUBLE) AS conservative,
+       CAST(max(v) FILTER (WHERE p = 0.5) AS DOUBLE) AS expected,
+       CAST(max(v) FILTER (WHERE p = 0.9) AS DOUBLE) AS aggressive
+FROM r GROUP BY region"""
+
+SALE_AMOUNT_HISTOGRAM_BY_REGION_SQL = """
+WITH v AS (SELECT region, CAST(amount AS DOUBLE) AS v FROM sale_records WHERE region IS NOT NULL AND amount IS NOT NULL),
+b AS (
+  SELECT region, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM v GROUP BY region),
+w AS (SELECT region, lo, (hi - lo) / 40.0 AS w FROM b),
+c AS (
+  SELECT v.region, least(CAST(floor((v.v - w.lo) / w.w) AS BIGINT) + 1, 40) AS bin, count(*) AS n
+  FROM v JOIN w USING (region) GROUP BY 1, 2)
+SELECT w.region, CAST(g.bin AS INTEGER) AS bin, w.lo + (g.bin - 1) * w.w AS bin_start, w.lo + g.bin * w.w AS bin_end,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS frequency
+FROM w CROSS JOIN range(1, 41) g(bin) LEFT JOIN c ON c.region = w.region AND c.bin = g.bin"""
+
+SALE_AMOUNT_DENSITY_BY_REGION_SQL = "WITH " + _PERIODS_SQL + """, v AS (
+  SELECT region, CAST(amount AS DOUBLE) AS v FROM c WHERE region IS NOT NULL AND amount IS NOT NULL),
+s AS (
+  SELECT region, count(*) AS n, min(v) AS a, max(v) AS b, stddev_samp(v) AS s FROM v GROUP BY region
+  HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+h AS (SELECT *, s * pow(CAST(n AS DOUBLE), -0.2) AS h FROM s),
+g AS (SELECT h.*, p.point, a + (p.point - 1) * (b - a) / 199.0 AS x FROM h CROSS JOIN range(1, 201) p(point)),
+k AS (SELECT g.region, g.point, g.x, g.n, g.h, g.a, g.b, sum(exp(-pow((g.x - v.v) / g.h, 2) / 2)) AS ks
+      FROM g JOIN v USING (region) GROUP BY ALL)
+SELECT region, CAST(point AS INTEGER) AS point, x, ks / (n * h * sqrt(2 * pi())) AS density,
+       ks / (n * h * sqrt(2 * pi())) * n * (b - a) / 40.0 AS scaled_count
+FROM k"""
