@@ -57,3 +57,8 @@ def assert_same_rows(spark_df, expected_names, expected_rows, rel=1e-9, abs_tol=
 def assert_matches_sql(spark_df, data_dir: str, sql: str, **tol):
     names, rows = duck_rows(data_dir, sql)
     assert_same_rows(spark_df, names, rows, **tol)
+
+
+def sorted_rows(rows):
+    """Rows sorted with NULLs allowed anywhere."""
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
