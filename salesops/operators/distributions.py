@@ -96,12 +96,21 @@ def group_bounds(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def grouped_histogram(df: DataFrame, key: str, value: str, bins: int = 40) -> DataFrame:
+def _bounds_side(stats: DataFrame, colocated: bool) -> DataFrame:
+    # Rows already partitioned by the key meet their group's bounds in place:
+    # a hash join on the small side needs neither a shuffle nor a sort.
+    return stats.hint("shuffle_hash") if colocated else stats
+
+
+def grouped_histogram(
+    df: DataFrame, key: str, value: str, bins: int = 40, colocated: bool = False
+) -> DataFrame:
     """Per ``key``, ``bins`` equal-width bins from the group's min to max.
 
     Rows ``bin`` (1..bins), ``bin_start``, ``bin_end``, ``frequency``.  The max
     falls in the last bin, empty bins show 0, and a constant group spans its
-    value +/- 0.5.  Frequencies sum to the group's value count.
+    value +/- 0.5.  Frequencies sum to the group's value count.  Pass
+    ``colocated=True`` when ``df`` is already hash-partitioned by ``key``.
     """
     bounds = group_bounds(df, key, value)
     constant = F.col("_a") == F.col("_b")
@@ -114,7 +123,7 @@ def grouped_histogram(df: DataFrame, key: str, value: str, bins: int = 40) -> Da
     binned = (
         df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
         .select(key, v.alias("_v"))
-        .join(edges, key)
+        .join(_bounds_side(edges, colocated), key)
         .select(
             key,
             F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))
@@ -177,15 +186,18 @@ def grouped_density(
 
 
 def binned_density(
-    df: DataFrame, key: str, value: str, points: int = 200, bins: int = 40, grid_bins: int = 256
+    df: DataFrame, key: str, value: str, points: int = 200, bins: int = 40,
+    grid_bins: int = 256, colocated: bool = False, reach: float = 8.0,
 ) -> DataFrame:
     """``grouped_density`` computed from a fine histogram, for very large groups.
 
     Values are first counted in ``grid_bins`` equal-width bins per group; each
-    bin's count then weighs one kernel centred on the bin's middle.  The work
-    per group is ``grid_bins * points`` instead of ``n * points``, and the
-    error stays far below the bandwidth when ``grid_bins`` is well above
-    ``(max - min) / h``.  Output columns are those of ``grouped_density``.
+    bin's count then weighs one kernel centred on the bin's middle, evaluated
+    at the grid points within ``reach`` bandwidths of it (farther terms are
+    below ``exp(-reach**2 / 2)`` of a peak).  The work per group is at most
+    ``grid_bins * points`` instead of ``n * points``; the error stays far
+    below the bandwidth when ``grid_bins`` is well above ``(max - min) / h``.
+    Output columns are those of ``grouped_density``.
     """
     stats = (
         group_bounds(df, key, value)
@@ -197,7 +209,7 @@ def binned_density(
     fine = (
         df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
         .select(key, v.alias("_v"))
-        .join(stats.select(key, "_a", "_w"), key)
+        .join(_bounds_side(stats.select(key, "_a", "_w"), colocated), key)
         .select(
             key,
             F.least(F.floor((F.col("_v") - F.col("_a")) / F.col("_w")), F.lit(grid_bins - 1)).alias("_bin"),
@@ -205,21 +217,30 @@ def binned_density(
         .groupBy(key, "_bin")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    x = F.col("_a") + (F.col("point") - 1) * (F.col("_b") - F.col("_a")) / F.lit(float(points - 1))
+    span = F.col("_b") - F.col("_a")
+    x = F.col("_a") + (F.col("point") - 1) * span / F.lit(float(points - 1))
     centre = F.col("_a") + (F.col("_bin") + 0.5) * F.col("_w")
+
+    def grid_index(t):
+        return F.lit(1.0) + (t - F.col("_a")) * F.lit(float(points - 1)) / span
+
+    first = F.greatest(F.ceil(grid_index(centre - F.col("_h") * reach)), F.lit(1)).cast("int")
+    last = F.least(F.floor(grid_index(centre + F.col("_h") * reach)), F.lit(points)).cast("int")
+    near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     terms = (
         fine.join(stats.select(key, "_a", "_b", "_w", "_h"), key)
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        .select("*", F.explode(near).alias("point"))
         .select(key, "point", (F.col("_c") * F.exp(-F.pow((x - centre) / F.col("_h"), 2) / 2)).alias("_k"))
         .groupBy(key, "point")
         .agg(F.sum("_k").alias("_ksum"))
     )
+    grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    density = F.col("_ksum") / norm
-    return terms.join(stats, key).select(
+    density = F.coalesce(F.col("_ksum"), F.lit(0.0)) / norm
+    return grid.join(terms, [key, "point"], "left").select(
         key,
         F.col("point").cast("int"),
         x.alias("x"),
         density.alias("density"),
-        (density * F.col("_n") * (F.col("_b") - F.col("_a")) / F.lit(float(bins))).alias("scaled_count"),
+        (density * F.col("_n") * span / F.lit(float(bins))).alias("scaled_count"),
     )
