@@ -16,7 +16,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesops.functions.temporal import floor_days_between, ntz_literal, parse_iso_lenient
+from salesops.functions.temporal import (
+    floor_days_between,
+    ntz_literal,
+    parse_iso_lenient,
+    parse_timestamp_strict,
+)
 from salesops.functions.text import lower_full, strip_unicode, title_case
 
 DATA_COLUMNS = (
@@ -142,6 +147,27 @@ def parse_registration_dates(df: DataFrame, column: str = "registration_date") -
     return df.withColumn(column, parse_iso_lenient(column))
 
 
+def parse_timestamps(
+    df: DataFrame, column: str, fmt: str | None = None, errors: str = "raise"
+) -> DataFrame:
+    """Parse a text column into a zone-free timestamp.
+
+    Without ``fmt`` the text must be ISO (``YYYY-MM-DD`` with an optional
+    ``HH:MM:SS[.ffffff]``); with ``fmt`` it must follow that Spark datetime
+    pattern.  ``errors='raise'`` fails the job on unreadable non-null text,
+    ``errors='coerce'`` turns it into NULL.  The result never depends on
+    other rows.
+    """
+    c = F.col(column)
+    if fmt is None:
+        parsed = parse_timestamp_strict(c, column) if errors == "raise" else c.try_cast("timestamp_ntz")
+    elif errors == "raise":
+        parsed = F.to_timestamp_ntz(c, F.lit(fmt))
+    else:
+        parsed = F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+    return df.withColumn(column, parsed)
+
+
 def add_days_since(
     df: DataFrame, as_of: dt.datetime, column: str = "registration_date"
 ) -> DataFrame:

@@ -244,6 +244,28 @@ def regional_performance(labelled: DataFrame, key: str = "region") -> DataFrame:
     ).orderBy(F.desc("total_revenue"), F.asc(key))
 
 
+def with_previous_period(
+    current_agg: DataFrame, previous_rows: DataFrame, key: str, value: str = "total_revenue"
+) -> DataFrame:
+    """Add last period's ``previous_revenue`` and ``mom_growth`` to a per-key aggregate.
+
+    ``previous_rows`` are raw rows of the previous period; they are summed per
+    key before the join, so only one row per key crosses the join.  Keys new
+    this period get NULL for both; keys seen only last period do not appear.
+    The reports in this module fold both periods into one aggregation
+    instead; this is the general form for an aggregate computed elsewhere.
+    """
+    previous = (
+        previous_rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(sum_or_zero("amount").alias("_prev"))
+    )
+    joined = current_agg.join(previous, key, "left")
+    return joined.withColumn("previous_revenue", money("_prev")).withColumn(
+        "mom_growth", growth(F.col(value), F.col("_prev"))
+    ).drop("_prev")
+
+
 def rep_performance(current: DataFrame, key: str = "sales_rep") -> DataFrame:
     """Per rep of the current month: deals, revenue, cost, customers, margin, ratios, rank.
 

@@ -218,3 +218,13 @@ def test_dedup_keeps_first_line_under_any_partitioning(spark, sf001):
     a = sorted(ops.dedup_keep_first(raw).collect())
     b = sorted(ops.dedup_keep_first(raw.repartition(7, "first_name")).collect())
     assert a == b
+
+
+def test_parse_timestamps_raise_and_coerce(spark):
+    df = spark.createDataFrame([("2024-01-02 03:04:05",), ("02/01/2024",), (None,)], "t string")
+    coerced = [r.t for r in ops.parse_timestamps(df, "t", errors="coerce").collect()]
+    assert coerced == [dt.datetime(2024, 1, 2, 3, 4, 5), None, None]
+    with_fmt = [r.t for r in ops.parse_timestamps(df, "t", fmt="dd/MM/yyyy", errors="coerce").collect()]
+    assert with_fmt == [None, dt.datetime(2024, 1, 2), None]
+    with pytest.raises(Exception):
+        ops.parse_timestamps(df, "t").collect()

@@ -163,3 +163,14 @@ def test_monthly_region_trend_skips_gaps(spark):
     north_march = trend[(dt.date(2024, 3, 1), "North")]
     assert north_march.previous_revenue == 250.0 and north_march.mom_growth == -20.0
     assert trend[(dt.date(2024, 2, 1), "North")].previous_revenue is None
+
+
+def test_with_previous_period_joins_one_row_per_key(spark):
+    sales, _ = _sales(spark)
+    labelled = sops.label_periods(sales)
+    current = labelled.where("period = 'current'").groupBy("region").agg(
+        sops.sum_or_zero("amount").cast("double").alias("total_revenue")
+    ).where("region IS NOT NULL")
+    out = {r.region: (r.previous_revenue, r.mom_growth) for r in
+           sops.with_previous_period(current, labelled.where("period = 'previous'"), "region").collect()}
+    assert out == {"North": (250.0, -20.0), "South": (None, None), "East": (None, None)}
