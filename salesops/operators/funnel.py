@@ -304,3 +304,24 @@ def approx_funnel_stages(events: DataFrame, stages=STAGES, rsd: float = 0.01) ->
             for s, c in zip(stages, STAGE_COUNT_COLUMNS)
         ]
     )
+
+
+def monthly_funnel_stages(events: DataFrame, stages=STAGES, user: str = "user_id") -> DataFrame:
+    """Distinct users per stage for every calendar month of ``event_date``.
+
+    Rows ``month``, ``stage1_views`` .. ``stage5_purchase`` and
+    ``overall_conversion_rate``.  Users are first reduced to one row per
+    (month, user) with a flag per stage, combined on the map side.
+    """
+    etype = F.col("event_type")
+    per_user = (
+        events.where(F.col("event_date").isNotNull() & F.col(user).isNotNull() & etype.isin(list(stages)))
+        .groupBy(F.trunc(F.to_date("event_date"), "month").alias("month"), user)
+        .agg(*[F.max(etype == s).alias(f"_s{i}") for i, s in enumerate(stages)])
+    )
+    counts = per_user.groupBy("month").agg(
+        *[F.count_if(F.col(f"_s{i}")).cast("long").alias(c) for i, c in enumerate(STAGE_COUNT_COLUMNS)]
+    )
+    return counts.withColumn(
+        "overall_conversion_rate", rate(F.col(STAGE_COUNT_COLUMNS[-1]), F.col(STAGE_COUNT_COLUMNS[0]))
+    ).orderBy("month")

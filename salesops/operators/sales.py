@@ -479,3 +479,44 @@ def monthly_rep_summary(sales: DataFrame, key: str = "sales_rep") -> DataFrame:
             F.count_distinct("customer_id").cast("long").alias("customers"),
         )
     )
+
+
+def rep_monthly_rank_history(sales: DataFrame, key: str = "sales_rep") -> DataFrame:
+    """Each rep's revenue and revenue rank in every month on record.
+
+    The rank window is partitioned by month and runs over the monthly
+    aggregate (one row per rep and month), never over order lines.
+    """
+    agg = (
+        sales.where(F.col(key).isNotNull())
+        .groupBy(month_start("sale_date").alias("month"), key)
+        .agg(sum_or_zero("amount").alias("_rev"), F.count("sale_id").alias("deals_closed"))
+    )
+    rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("_rev"))).cast("long")
+    return agg.select(
+        "month", key, money("_rev").alias("total_revenue"),
+        F.col("deals_closed").cast("long"), rank.alias("revenue_rank"),
+    ).orderBy("month", "revenue_rank", key)
+
+
+def region_category_revenue(current: DataFrame, catalog: DataFrame, key: str = "region") -> DataFrame:
+    """Current revenue, cost and margin per (region, category).
+
+    Order lines are reduced to (product, region) pairs before the catalog join;
+    NULL regions, unknown products and NULL categories drop out.
+    """
+    per_pair = (
+        current.where(F.col(key).isNotNull())
+        .groupBy("product_id", key)
+        .agg(sum_or_zero("amount").alias("_rev"), sum_or_zero("cost").alias("_cost"), F.count("sale_id").alias("_units"))
+    )
+    dim = catalog.where(F.col("category").isNotNull()).select("product_id", "category")
+    agg = per_pair.join(dim, "product_id").groupBy(key, "category").agg(
+        sum_or_zero("_rev").alias("_rev"), sum_or_zero("_cost").alias("_cost"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("units_sold"),
+    )
+    rev, cost = F.col("_rev"), F.col("_cost")
+    return agg.select(
+        key, "category", "units_sold", money(rev).alias("revenue"), money(cost).alias("cost"),
+        pct(rev - cost, rev).alias("margin_pct"),
+    ).orderBy(key, F.desc("revenue"), "category")

@@ -78,6 +78,11 @@ def approx_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_funnel_stages(_window(spark, data_dir))
 
 
+def monthly_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per funnel stage for every month of the event log."""
+    return ops.monthly_funnel_stages(tables.user_events(spark, data_dir))
+
+
 def run_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """The whole funnel analysis: tables per source, drop-off, revenue by source, metrics.
 
@@ -246,3 +251,18 @@ SELECT metric, value FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN (stage1_v
   stage4_payment, stage5_purchase, view_to_cart_rate, cart_to_checkout_rate, checkout_to_payment_rate,
   payment_to_purchase_rate, overall_conversion_rate))
 """
+
+MONTHLY_FUNNEL_STAGES_SQL = f"""
+WITH m AS (
+  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month,
+         CAST(count(DISTINCT user_id) FILTER (WHERE event_type = 'page_view') AS BIGINT) AS stage1_views,
+         CAST(count(DISTINCT user_id) FILTER (WHERE event_type = 'add_to_cart') AS BIGINT) AS stage2_cart,
+         CAST(count(DISTINCT user_id) FILTER (WHERE event_type = 'checkout_start') AS BIGINT) AS stage3_checkout,
+         CAST(count(DISTINCT user_id) FILTER (WHERE event_type = 'payment_info') AS BIGINT) AS stage4_payment,
+         CAST(count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS stage5_purchase
+  FROM user_events
+  WHERE event_date IS NOT NULL AND user_id IS NOT NULL
+    AND event_type IN ('page_view', 'add_to_cart', 'checkout_start', 'payment_info', 'purchase')
+  GROUP BY 1)
+SELECT *, {_rate_sql('stage5_purchase', 'stage1_views')} AS overall_conversion_rate FROM m
+"""

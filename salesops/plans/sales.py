@@ -154,6 +154,16 @@ def sale_amount_density_by_region(spark: SparkSession, data_dir: str) -> DataFra
     return grouped_density(_current(spark, data_dir), "region", "amount", 200, 40)
 
 
+def rep_monthly_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rep's revenue and rank in each month on record."""
+    return ops.rep_monthly_rank_history(_sales(spark, data_dir))
+
+
+def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-month revenue, cost and margin per region and category."""
+    return ops.region_category_revenue(_current(spark, data_dir), tables.products(spark, data_dir))
+
+
 def run_sales_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """The monthly report: breakdown tables written, plus the 30-metric KPI table.
 
@@ -451,3 +461,22 @@ k AS (SELECT g.region, g.point, g.x, g.n, g.h, g.a, g.b, sum(exp(-pow((g.x - v.v
 SELECT region, CAST(point AS INTEGER) AS point, x, ks / (n * h * sqrt(2 * pi())) AS density,
        ks / (n * h * sqrt(2 * pi())) * n * (b - a) / 40.0 AS scaled_count
 FROM k"""
+
+REP_MONTHLY_RANK_HISTORY_SQL = """
+WITH a AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, sales_rep, coalesce(sum(amount), 0) AS rev,
+         count(sale_id) AS deals
+  FROM sale_records WHERE sales_rep IS NOT NULL GROUP BY 1, 2)
+SELECT month, sales_rep, CAST(rev AS DOUBLE) AS total_revenue, CAST(deals AS BIGINT) AS deals_closed,
+       CAST(rank() OVER (PARTITION BY month ORDER BY rev DESC) AS BIGINT) AS revenue_rank
+FROM a"""
+
+REGION_CATEGORY_REVENUE_SQL = "WITH " + _PERIODS_SQL + f""", k AS (
+  SELECT c.region, p.category, c.amount, c.cost, c.sale_id
+  FROM c JOIN products p ON c.product_id = p.product_id
+  WHERE c.region IS NOT NULL AND p.category IS NOT NULL),
+a AS (SELECT region, category, coalesce(sum(amount), 0) AS rev, coalesce(sum(cost), 0) AS cost, count(sale_id) AS units
+      FROM k GROUP BY 1, 2)
+SELECT region, category, CAST(units AS BIGINT) AS units_sold, CAST(rev AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS cost,
+       {_pct_sql('rev - cost', 'rev')} AS margin_pct
+FROM a"""

@@ -53,6 +53,9 @@ CASES = {
     "core_metrics_long": (sales.core_metrics_long, sales.CORE_METRICS_LONG_SQL),
     "sale_amount_percentiles_by_region": (sales.sale_amount_percentiles_by_region, sales.SALE_AMOUNT_PERCENTILES_BY_REGION_SQL),
     "sale_amount_histogram_by_region": (sales.sale_amount_histogram_by_region, sales.SALE_AMOUNT_HISTOGRAM_BY_REGION_SQL),
+    "monthly_funnel_stages": (funnel.monthly_funnel_stages, funnel.MONTHLY_FUNNEL_STAGES_SQL),
+    "rep_monthly_rank_history": (sales.rep_monthly_rank_history, sales.REP_MONTHLY_RANK_HISTORY_SQL),
+    "region_category_revenue": (sales.region_category_revenue, sales.REGION_CATEGORY_REVENUE_SQL),
 }
 
 # Kernel sums add many doubles in different orders; compare them loosely.
