@@ -283,18 +283,19 @@ def revenue_by_source(events: DataFrame, by: str = "traffic_source") -> DataFram
     ).orderBy(F.desc("revenue"), F.asc(by))
 
 
-def approx_funnel_stages(events: DataFrame, stages=STAGES, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per stage from HyperLogLog++ sketches.
-
-    Each estimate has relative standard deviation ``rsd``.  One sketch per
-    stage is built by grouping on the event type (sketches merge on the map
-    side, so no user list is ever shuffled); repeated rows cannot change a
-    sketch.  The per-stage estimates are then turned into one row.
+def approx_funnel_stages(events: DataFrame, stages=STAGES, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per stage from HyperLogLog sketches.
+
+    One sketch per stage (``2**lg_config_k`` buckets; relative standard error
+    about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the default) is built by
+    grouping on the event type.  Sketches merge on the map side, so no user
+    list is ever shuffled, and repeated rows cannot change them.  The sketch
+    binaries could equally be stored per day and merged later.
     """
     per_stage = (
-        events.where(F.col("event_type").isin(list(stages)))
+        events.where(F.col("event_type").isin(list(stages)) & F.col("user_id").isNotNull())
         .groupBy("event_type")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("_users"))
     )
     return per_stage.agg(
         *[

@@ -17,7 +17,7 @@ from salesops.operators import customers as ops
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_export, write_csv_table
 from salesops.sources.schemas import CLEAN_CUSTOMERS
-from salesops.sources.workspace import job_dir
+from salesops.sources.workspace import fresh_dir, job_dir
 
 # Reference instant for account ages, fixed so that reruns agree.
 AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -168,13 +168,14 @@ def upsert_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export in two arriving batches, merging each into the target table.
 
     The batches split the export at the median ``row_seq``.  The result equals
-    cleaning the whole export at once.
+    cleaning the whole export at once.  Each call builds its table in a new
+    folder, so the run always reflects the export as it is now.
     """
     from salesops.plans.customer_batches import CustomerTable
 
     raw = _raw(spark, data_dir)
     median = raw.agg(F.percentile("row_seq", 0.5).alias("m")).first()["m"]
-    table = CustomerTable(spark, job_dir(spark, "customer_upsert", data_dir), AS_OF)
+    table = CustomerTable(spark, fresh_dir(spark, "customer_upsert"), AS_OF)
     table.merge_batch(1, raw.where(F.col("row_seq") <= F.lit(median)))
     table.merge_batch(2, raw.where(F.col("row_seq") > F.lit(median)))
     return table.read()

@@ -74,7 +74,7 @@ def funnel_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct users per stage, within about 1% (one standard deviation)."""
+    """Sketch-based distinct users per stage (relative standard error about 0.8%)."""
     return ops.approx_funnel_stages(_window(spark, data_dir))
 
 

@@ -174,3 +174,12 @@ def test_with_previous_period_joins_one_row_per_key(spark):
     out = {r.region: (r.previous_revenue, r.mom_growth) for r in
            sops.with_previous_period(current, labelled.where("period = 'previous'"), "region").collect()}
     assert out == {"North": (250.0, -20.0), "South": (None, None), "East": (None, None)}
+
+
+def test_approx_stage_counts_stay_within_five_percent(spark, sf001):
+    from salesops.plans import funnel as fplans
+
+    exact = fplans.funnel_stages(spark, sf001).first()
+    approx = fplans.approx_funnel_stages(spark, sf001).first()
+    for name in exact.asDict():
+        assert abs(approx[name] - exact[name]) <= 0.05 * exact[name]
