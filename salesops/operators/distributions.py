@@ -1,10 +1,9 @@
 """Per-group distributions: exact and approximate percentiles, histograms, densities.
 
 None of these gathers a group's values into one list.  Exact percentiles
-first collapse each group to its distinct values with counts (combined on
-the map side), then find the values at the wanted ranks with a running count
-over those sorted distinct values; the sort spills to disk rather than
-holding a group in memory.  Histograms and densities join each value with
+narrow the wanted ranks down to a few whole-number buckets with a running
+count over per-bucket counts, then count distinct values only inside those
+buckets.  Histograms and densities join each value with
 its group's bounds (one small row per group) and aggregate partial counts or
 kernel sums, so a group holding a third of all rows is spread over every
 task that holds its rows.
@@ -31,35 +30,58 @@ def exact_percentiles(
     ``(n - 1) * p``: ``v[f] + (v[f+1] - v[f]) * (pos - f)`` with ``f`` its floor
     (NumPy's default method).  NULL keys and values drop.  The arithmetic stays
     in DECIMAL when ``value`` is DECIMAL, so results are exact before rounding.
+
+    No group is ever gathered in one place.  A first pass counts values per
+    (key, whole-number bucket) and finds, with a running count over buckets,
+    the few buckets holding the wanted ranks; a second pass reads only those
+    buckets, counts their distinct values and walks a running count inside
+    each bucket.  The largest sort is over one key's buckets, not its rows.
     """
     names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in probs]
-    counts = (
-        df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .groupBy(key, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    values = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(
+        key, value, F.floor(F.col(value)).alias("_bucket")
     )
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        key,
-        value,
-        (F.sum("_c").over(running) - F.col("_c")).alias("_lo"),
+    per_bucket = values.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    by_bucket = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = per_bucket.select(
+        key, "_bucket", "_c",
+        (F.sum("_c").over(by_bucket) - F.col("_c")).alias("_before"),
         F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
     )
-    aggs = []
+    wanted = []
     for i, p in enumerate(probs):
-        # Position computed in DECIMAL, so whole positions are never off by a rounding error.
+        # Positions in DECIMAL, so whole positions are never off by a rounding error.
         pos = (F.col("_n") - 1).cast("decimal(20,0)") * F.lit(str(p)).cast("decimal(12,10)")
-        low, high = F.floor(pos), F.ceil(pos)
-        # The value at 0-based rank r is the largest distinct value whose first rank is <= r.
-        aggs.append(F.max(F.when(F.col("_lo") <= low, F.col(value))).alias(f"_a{i}"))
-        aggs.append(F.max(F.when(F.col("_lo") <= high, F.col(value))).alias(f"_b{i}"))
-        aggs.append(F.first(pos - low, ignorenulls=True).alias(f"_t{i}"))
-    picked = ranked.groupBy(key).agg(*aggs)
+        wanted.append(F.struct(F.lit(i).alias("i"), F.lit("a").alias("end"), F.floor(pos).alias("r"), (pos - F.floor(pos)).alias("t")))
+        wanted.append(F.struct(F.lit(i).alias("i"), F.lit("b").alias("end"), F.ceil(pos).alias("r"), (pos - F.floor(pos)).alias("t")))
+    targets = (
+        buckets.select(key, "_bucket", "_c", "_before", F.explode(F.array(*wanted)).alias("_w"))
+        .where((F.col("_before") <= F.col("_w.r")) & (F.col("_w.r") < F.col("_before") + F.col("_c")))
+        .select(key, "_bucket", "_before", "_w.*")
+    )
+    in_targets = values.join(targets.select(key, "_bucket").distinct(), [key, "_bucket"], "left_semi")
+    per_value = in_targets.groupBy(key, "_bucket", value).agg(F.count(F.lit(1)).alias("_c"))
+    by_value = Window.partitionBy(key, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_value.select(key, "_bucket", value, "_c", (F.sum("_c").over(by_value) - F.col("_c")).alias("_lo"))
+    hits = (
+        ranked.join(targets, [key, "_bucket"])
+        .where(
+            (F.col("_before") + F.col("_lo") <= F.col("r"))
+            & (F.col("r") < F.col("_before") + F.col("_lo") + F.col("_c"))
+        )
+    )
+    picked = hits.groupBy(key).agg(
+        *[
+            F.max(F.when((F.col("i") == i) & (F.col("end") == end), F.col(value))).alias(f"_{end}{i}")
+            for i in range(len(probs))
+            for end in ("a", "b")
+        ],
+        *[F.max(F.when(F.col("i") == i, F.col("t"))).alias(f"_t{i}") for i in range(len(probs))],
+    )
     out = [F.col(key)]
     for i, name in enumerate(names):
         a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
-        frac = F.col(f"_t{i}")
-        out.append((a + (b - a) * frac).alias(name))
+        out.append((a + (b - a) * F.col(f"_t{i}")).alias(name))
     return picked.select(*out)
 
 

@@ -79,13 +79,15 @@ class CustomerTable:
             .groupBy(*keys)
             .agg(F.min("first_row_seq").alias("first_row_seq"))
         )
-        firsts = all_keys.select(F.col("first_row_seq").alias("row_seq"))
+        nxt = version + 1
+        # The merged keys are written first and read back, so the target below
+        # starts from stored data instead of recomputing the key merge.
+        all_keys.write.mode("overwrite").parquet(f"{self.root}/keys/v{nxt}")
+        firsts = self._keys(nxt).select(F.col("first_row_seq").alias("row_seq"))
         survivors = lines.join(firsts, "row_seq", "left_semi")
         batch_clean = ops.clean_customers_from_firsts(survivors, self.as_of)
         kept_before = self._target(version).join(firsts, "row_seq", "left_semi")
         target = kept_before.unionByName(batch_clean)
-        nxt = version + 1
-        all_keys.write.mode("overwrite").parquet(f"{self.root}/keys/v{nxt}")
         target.write.mode("overwrite").parquet(f"{self.root}/target/v{nxt}")
         entry = self.spark.createDataFrame([(int(batch_id), nxt)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")

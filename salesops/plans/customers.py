@@ -45,8 +45,7 @@ def dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_customer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stripped, title-cased names and city, lower-cased email, stripped phone."""
-    std = ops.standardize_text(_raw(spark, data_dir).select("row_seq", *ops.TEXT_COLUMNS))
-    return std
+    return ops.standardize_text(_raw(spark, data_dir).select("row_seq", *ops.TEXT_COLUMNS))
 
 
 def fill_contact_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
