@@ -83,14 +83,20 @@ def monthly_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_funnel_stages(tables.user_events(spark, data_dir))
 
 
-def run_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
+def run_funnel_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, events: DataFrame | None = None
+) -> dict[str, str]:
     """The whole funnel analysis: tables per source, drop-off, revenue by source, metrics.
 
-    The one-row overview is computed once and cached (it is a single row);
-    the drop-off table and the long metric table are both derived from it.
+    The log is the Parquet table of ``data_dir`` read with its declared
+    schema, or ``events`` when given (for example from ``read_event_log_csv``,
+    which fails on unreadable event times).  The one-row overview is computed
+    once and cached (it is a single row); the drop-off table and the long
+    metric table are both derived from it.
     """
     out_dir = out_dir or job_dir(spark, "funnel_report", data_dir)
-    window = _window(spark, data_dir)
+    log = events if events is not None else tables.user_events(spark, data_dir)
+    window = ops.trailing_window(log, days=WINDOW_DAYS)
     paths = {
         "by_source": f"{out_dir}/funnel_by_source",
         "drop_off": f"{out_dir}/funnel_drop_off",

@@ -147,3 +147,28 @@ def test_streaming_daily_sales_matches_batch(spark, sf001):
     batch = sales.groupBy(F.to_date("sale_date").alias("d")).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("r"))
     expected = {r.d: (r.n, r.r if r.r is not None else Decimal("0.00")) for r in batch.collect()}
     assert got == expected
+
+
+def test_funnel_job_writes_its_tables_from_a_parsed_log(spark, sf001, scratch):
+    from salesops.plans import funnel as fplans
+
+    csv_path = f"{scratch}/events_csv"
+    write_csv_table(tables.user_events(spark, sf001).repartition(2), csv_path, drop=())
+    paths = fplans.run_funnel_report(spark, sf001, f"{scratch}/funnel", fplans.read_event_log_csv(spark, csv_path))
+    metrics = {r.metric: r.value for r in spark.read.parquet(paths["metrics"]).collect()}
+    assert len(metrics) == 29
+    stages = fplans.funnel_stages(spark, sf001).first()
+    assert metrics["stage1_views"] == stages.stage1_views
+    assert spark.read.parquet(paths["drop_off"]).count() == 4
+    by_source = spark.read.parquet(paths["by_source"]).count()
+    assert by_source == fplans.funnel_by_source(spark, sf001).count()
+
+
+def test_dashboard_job_writes_its_tables(spark, sf001, scratch):
+    paths = splans.run_sales_dashboard(spark, sf001, f"{scratch}/dash")
+    metrics = spark.read.parquet(paths["metrics"]).collect()
+    assert len(metrics) == 30 and len({r.metric for r in metrics}) == 30
+    assert spark.read.parquet(paths["leaderboard"]).count() <= 10
+    daily = spark.read.parquet(paths["daily"]).agg(F.sum("revenue")).first()[0]
+    core = {r.metric: r.value for r in metrics}
+    assert daily == pytest.approx(core["core_total_revenue"], abs=0.005)
