@@ -77,13 +77,12 @@ def user_stage_times(events: DataFrame, stages=STAGES, user: str = "user_id") ->
     return relevant.groupBy(user).agg(*aggs)
 
 
-def funnel_summary(events: DataFrame, stages=STAGES, user: str = "user_id") -> DataFrame:
-    """One row with everything the funnel reports need.
+def summarize_users(per_user: DataFrame, stages=STAGES, user: str = "user_id") -> DataFrame:
+    """One row from a per-user table of stage times (``t1`` .. ``tN``) and revenue.
 
-    ``n1`` .. ``n5`` distinct users per stage; journey sums in whole
+    ``n1`` .. ``nN`` distinct users per stage; journey sums in whole
     microseconds for exact means; purchase revenue and paid orders.
     """
-    per_user = user_stage_times(events, stages, user)
     known = F.col(user).isNotNull()
     t = {i: F.col(f"t{i}") for i in range(1, len(stages) + 1)}
     view, cart, buy = t[1], t[2], t[len(stages)]
@@ -104,6 +103,66 @@ def funnel_summary(events: DataFrame, stages=STAGES, user: str = "user_id") -> D
     return per_user.agg(*aggs)
 
 
+def funnel_summary(events: DataFrame, stages=STAGES, user: str = "user_id") -> DataFrame:
+    """One row with everything the funnel reports need (see ``summarize_users``)."""
+    return summarize_users(user_stage_times(events, stages, user), stages, user)
+
+
+def user_source_stage_times(
+    events: DataFrame, stages=STAGES, user: str = "user_id", by: str = "traffic_source"
+) -> DataFrame:
+    """Per (user, source), over every row: earliest time of each stage and purchase figures.
+
+    ``t1`` .. ``tN`` follow ``stages``; ``revenue`` and ``paid_orders`` sum and
+    count the non-null amounts of the last stage; ``stage_events`` counts its
+    events.  NULL users and sources keep their own groups.  All funnel tables
+    can be derived from this one aggregate, so a job that needs several of
+    them shuffles the events once.
+    """
+    stages = list(stages)
+    etype = F.col("event_type")
+    is_last = etype == stages[-1]
+    return events.groupBy(user, by).agg(
+        *[F.min(F.when(etype == s, F.col("event_date"))).alias(f"t{i + 1}") for i, s in enumerate(stages)],
+        sum_or_zero(F.when(is_last, F.col("amount"))).alias("revenue"),
+        F.count(F.when(is_last, F.col("amount"))).alias("paid_orders"),
+        F.count_if(is_last).alias("stage_events"),
+    )
+
+
+def users_from_sources(per_user_source: DataFrame, stages=STAGES, user: str = "user_id") -> DataFrame:
+    """Fold a per-(user, source) table into per-user stage times and revenue."""
+    k = len(list(stages))
+    return per_user_source.groupBy(user).agg(
+        *[F.min(f"t{i}").alias(f"t{i}") for i in range(1, k + 1)],
+        sum_or_zero("revenue").alias("revenue"),
+        F.coalesce(F.sum("paid_orders"), F.lit(0)).alias("paid_orders"),
+    )
+
+
+def by_source_from(per_user_source: DataFrame, stages=STAGES, user: str = "user_id", by: str = "traffic_source") -> DataFrame:
+    """The per-source funnel table from a per-(user, source) table."""
+    k = len(list(stages))
+    known = F.col(user).isNotNull()
+    counts = per_user_source.where(F.col(by).isNotNull()).groupBy(by).agg(
+        F.count_if(known & F.col("t1").isNotNull()).cast("long").alias("views"),
+        F.count_if(known & F.col("t2").isNotNull()).cast("long").alias("carts"),
+        F.count_if(known & F.col(f"t{k}").isNotNull()).cast("long").alias("purchases"),
+    )
+    return _source_rates(counts, by)
+
+
+def revenue_by_source_from(per_user_source: DataFrame, by: str = "traffic_source") -> DataFrame:
+    """Revenue by source from a per-(user, source) table; sources with purchases only."""
+    per_source = (
+        per_user_source.where(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(F.sum("stage_events").alias("_events"), sum_or_zero("revenue").alias("_revenue"))
+        .where(F.col("_events") > 0)
+    )
+    return _source_shares(per_source, by)
+
+
 def funnel_stages(events: DataFrame, stages=STAGES) -> DataFrame:
     """One row of distinct users per stage, ``stage1_views`` .. ``stage5_purchase``."""
     summary = funnel_summary(events, stages)
@@ -207,7 +266,11 @@ def revenue_funnel(events: DataFrame, stages=STAGES) -> DataFrame:
 
 def funnel_overview(events: DataFrame, stages=STAGES) -> DataFrame:
     """Conversion, drop-off, time to purchase and revenue in one row, from one aggregation."""
-    summary = funnel_summary(events, stages)
+    return overview_from_summary(funnel_summary(events, stages), stages)
+
+
+def overview_from_summary(summary: DataFrame, stages=STAGES) -> DataFrame:
+    """The one-row funnel overview from the row of ``summarize_users``."""
     k = len(list(stages))
     n = [F.col(f"n{i}") for i in range(1, k + 1)]
     revenue = F.col("revenue")
@@ -257,6 +320,10 @@ def funnel_by_source(events: DataFrame, by: str = "traffic_source", user: str =
         F.count_if(known & F.col("_c")).cast("long").alias("carts"),
         F.count_if(known & F.col("_p")).cast("long").alias("purchases"),
     )
+    return _source_rates(counts, by)
+
+
+def _source_rates(counts: DataFrame, by: str) -> DataFrame:
     v, c, p = F.col("views"), F.col("carts"), F.col("purchases")
     return counts.select(
         by, v, c, p,
@@ -277,6 +344,10 @@ def revenue_by_source(events: DataFrame, by: str = "traffic_source") -> DataFram
         .groupBy(by)
         .agg(sum_or_zero("amount").alias("_revenue"))
     )
+    return _source_shares(per_source, by)
+
+
+def _source_shares(per_source: DataFrame, by: str) -> DataFrame:
     shared = share_of_total(per_source, "_revenue", "revenue_share", digits=1)
     return shared.select(
         by, F.col("_revenue").cast("double").alias("revenue"), "revenue_share"

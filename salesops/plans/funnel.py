@@ -92,20 +92,27 @@ def run_funnel_report(
     schema, or ``events`` when given (for example from ``read_event_log_csv``,
     which fails on unreadable event times).  The one-row overview is computed
     once and cached (it is a single row); the drop-off table and the long
-    metric table are both derived from it.
+    metric table are both derived from it.  The events are shuffled once,
+    into a per-(user, source) table written beside the reports; every report
+    is derived from that table.
     """
     out_dir = out_dir or job_dir(spark, "funnel_report", data_dir)
     log = events if events is not None else tables.user_events(spark, data_dir)
     window = ops.trailing_window(log, days=WINDOW_DAYS)
     paths = {
+        "user_sources": f"{out_dir}/user_source_stages",
         "by_source": f"{out_dir}/funnel_by_source",
         "drop_off": f"{out_dir}/funnel_drop_off",
         "revenue_by_source": f"{out_dir}/revenue_by_source",
         "metrics": f"{out_dir}/funnel_metrics",
     }
-    ops.funnel_by_source(window).write.mode("overwrite").parquet(paths["by_source"])
-    ops.revenue_by_source(window).write.mode("overwrite").parquet(paths["revenue_by_source"])
-    overview = ops.funnel_overview(window).cache()
+    # One shuffle of the events: every table below derives from this written aggregate.
+    ops.user_source_stage_times(window).write.mode("overwrite").parquet(paths["user_sources"])
+    per_user_source = spark.read.parquet(paths["user_sources"])
+    ops.by_source_from(per_user_source).write.mode("overwrite").parquet(paths["by_source"])
+    ops.revenue_by_source_from(per_user_source).write.mode("overwrite").parquet(paths["revenue_by_source"])
+    summary = ops.summarize_users(ops.users_from_sources(per_user_source))
+    overview = ops.overview_from_summary(summary).cache()
     try:
         ops.drop_off_from_counts(overview).write.mode("overwrite").parquet(paths["drop_off"])
         metrics_long(overview).write.mode("overwrite").parquet(paths["metrics"])

@@ -220,7 +220,7 @@ def run_monthly_rep_summary(spark: SparkSession, sales: DataFrame, path: str) ->
 
 def monthly_rep_summary_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the month-partitioned rep summary and return the table's contents."""
-    path = f"{job_dir(spark, 'monthly_rep_summary', data_dir)}/table"
+    path = f"{job_dir(spark, 'monthly_rep_summary-v1', data_dir)}/table"
     run_monthly_rep_summary(spark, _sales(spark, data_dir), path)
     written = spark.read.parquet(path)
     return written.select(

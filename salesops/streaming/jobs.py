@@ -29,6 +29,10 @@ from salesops.sources.workspace import job_dir
 # How far apart in arrival time two deliveries of one event may be.
 REDELIVERY_WINDOW = "1 hour"
 
+# Part of every state folder name: a change to a job's state layout gets a new
+# folder instead of meeting an incompatible checkpoint.
+STATE_VERSION = "v1"
+
 
 def stream_path(data_dir: str, name: str) -> str:
     """Streaming location of table ``name``: a one-character glob on its path.
@@ -133,19 +137,19 @@ def _drain(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str, k
 def streaming_daily_stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per event day and stage, from the event log read as a stream."""
     events = read_stream(spark, stream_path(data_dir, "user_events"), USER_EVENTS)
-    out_dir = job_dir(spark, "streaming_daily_stage_users", data_dir)
+    out_dir = job_dir(spark, f"streaming_daily_stage_users-{STATE_VERSION}", data_dir)
     return _drain(spark, daily_stage_users(events), out_dir, "daily_stage_users", ["event_day", "event_type"])
 
 
 def streaming_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per traffic source, from the event log read as a stream."""
     events = read_stream(spark, stream_path(data_dir, "user_events"), USER_EVENTS)
-    out_dir = job_dir(spark, "streaming_source_revenue", data_dir)
+    out_dir = job_dir(spark, f"streaming_source_revenue-{STATE_VERSION}", data_dir)
     return _drain(spark, source_revenue(events), out_dir, "source_revenue", ["traffic_source"])
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day, from the order feed read as a stream."""
     sales = read_stream(spark, stream_path(data_dir, "sale_records"), SALE_RECORDS)
-    out_dir = job_dir(spark, "streaming_daily_sales", data_dir)
+    out_dir = job_dir(spark, f"streaming_daily_sales-{STATE_VERSION}", data_dir)
     return _drain(spark, daily_sales(sales), out_dir, "daily_sales", ["sale_day"])

@@ -172,3 +172,21 @@ def test_dashboard_job_writes_its_tables(spark, sf001, scratch):
     daily = spark.read.parquet(paths["daily"]).agg(F.sum("revenue")).first()[0]
     core = {r.metric: r.value for r in metrics}
     assert daily == pytest.approx(core["core_total_revenue"], abs=0.005)
+
+
+def test_funnel_job_tables_equal_the_standalone_reports(spark, sf001, odd_dir, scratch):
+    from salesops.plans import funnel as fplans
+
+    for data_dir in (sf001, odd_dir):
+        paths = fplans.run_funnel_report(spark, data_dir, f"{scratch}/{data_dir[-4:]}")
+        pairs = [
+            ("by_source", fplans.funnel_by_source),
+            ("revenue_by_source", fplans.revenue_by_source),
+            ("drop_off", fplans.funnel_drop_off),
+        ]
+        for key, query in pairs:
+            assert sorted_rows(spark.read.parquet(paths[key]).collect()) == sorted_rows(query(spark, data_dir).collect())
+        metrics = {r.metric: r.value for r in spark.read.parquet(paths["metrics"]).collect()}
+        for query in (fplans.funnel_conversion, fplans.time_to_conversion, fplans.revenue_funnel):
+            for name, value in query(spark, data_dir).first().asDict().items():
+                assert metrics[name] == (None if value is None else float(value)), name
