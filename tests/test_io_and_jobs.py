@@ -190,3 +190,20 @@ def test_funnel_job_tables_equal_the_standalone_reports(spark, sf001, odd_dir, s
         for query in (fplans.funnel_conversion, fplans.time_to_conversion, fplans.revenue_funnel):
             for name, value in query(spark, data_dir).first().asDict().items():
                 assert metrics[name] == (None if value is None else float(value)), name
+
+
+def test_dashboard_tables_equal_the_standalone_reports(spark, odd_dir, scratch):
+    paths = splans.run_sales_dashboard(spark, odd_dir, f"{scratch}/dash_odd")
+    pairs = [
+        ("regions", splans.regional_performance),
+        ("leaderboard", splans.top_reps),
+        ("categories", splans.category_performance),
+        ("daily", splans.daily_revenue),
+    ]
+    for key, query in pairs:
+        assert sorted_rows(spark.read.parquet(paths[key]).collect()) == sorted_rows(query(spark, odd_dir).collect())
+    metrics = {r.metric: r.value for r in spark.read.parquet(paths["metrics"]).collect()}
+    for prefix, query in (("core_", splans.monthly_core_metrics), ("growth_", splans.growth_metrics),
+                          ("summary_", splans.executive_summary)):
+        for name, value in query(spark, odd_dir).first().asDict().items():
+            assert metrics[prefix + name] == (None if value is None else float(value)), name
