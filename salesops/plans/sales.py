@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from salesops.operators import sales as ops
 from salesops.operators.distributions import (
@@ -26,9 +26,6 @@ from salesops.sources.csv import read_csv_table
 from salesops.sources.schemas import MONEY, PRODUCTS, SALE_RECORDS
 from salesops.sources.workspace import job_dir
 
-# Order lines with their period label, as the dashboard stores its slice.
-LABELLED_SALES = StructType([*SALE_RECORDS.fields, StructField("period", StringType(), True)])
-
 # The month restated by the backfill report.
 BACKFILL_MONTH = dt.date(2024, 3, 1)
 LEADERBOARD_SIZE = 10
@@ -171,14 +168,14 @@ def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sales_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """The monthly report: breakdown tables written, plus the 30-metric KPI table.
 
-    Writes the labelled three-month slice, then from it the regional table,
-    the top-10 leaderboard, the category table, the daily trend and the KPI
-    table (core, growth and summary metrics, each name prefixed by its source).
+    Reads the three compared months once, then writes from them the regional
+    table, the top-10 leaderboard, the category table, the daily trend and the
+    KPI table (core, growth and summary metrics, each name prefixed by its
+    source).
     """
     out_dir = out_dir or job_dir(spark, "sales_dashboard", data_dir)
     sales, catalog = _sales(spark, data_dir), tables.products(spark, data_dir)
     paths = {
-        "slice": f"{out_dir}/labelled_sales",
         "regions": f"{out_dir}/regional_performance",
         "leaderboard": f"{out_dir}/top_reps",
         "categories": f"{out_dir}/category_performance",
@@ -186,20 +183,22 @@ def run_sales_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
         "metrics": f"{out_dir}/kpis",
     }
     # The three compared months are read from the order lines once and kept
-    # beside the reports; every table below reads that slice.
-    ops.label_periods(sales).write.mode("overwrite").parquet(paths["slice"])
-    labelled = spark.read.schema(LABELLED_SALES).parquet(paths["slice"])
+    # (memory, spilling to disk) while every table below is derived from them.
+    labelled = ops.label_periods(sales).persist(StorageLevel.MEMORY_AND_DISK)
     current = labelled.where(F.col("period") == ops.CURRENT).drop("period")
-    ops.regional_performance(labelled).write.mode("overwrite").parquet(paths["regions"])
-    ops.top_reps(current, LEADERBOARD_SIZE).write.mode("overwrite").parquet(paths["leaderboard"])
-    ops.category_performance(current, catalog).write.mode("overwrite").parquet(paths["categories"])
-    ops.daily_revenue(current).write.mode("overwrite").parquet(paths["daily"])
-    kpis = (
-        metrics_long(ops.core_metrics(current), prefix="core_")
-        .unionByName(metrics_long(ops.growth_metrics(labelled), prefix="growth_"))
-        .unionByName(metrics_long(ops.executive_summary(current), prefix="summary_"))
-    )
-    kpis.write.mode("overwrite").parquet(paths["metrics"])
+    try:
+        ops.regional_performance(labelled).write.mode("overwrite").parquet(paths["regions"])
+        ops.top_reps(current, LEADERBOARD_SIZE).write.mode("overwrite").parquet(paths["leaderboard"])
+        ops.category_performance(current, catalog).write.mode("overwrite").parquet(paths["categories"])
+        ops.daily_revenue(current).write.mode("overwrite").parquet(paths["daily"])
+        kpis = (
+            metrics_long(ops.core_metrics(current), prefix="core_")
+            .unionByName(metrics_long(ops.growth_metrics(labelled), prefix="growth_"))
+            .unionByName(metrics_long(ops.executive_summary(current), prefix="summary_"))
+        )
+        kpis.write.mode("overwrite").parquet(paths["metrics"])
+    finally:
+        labelled.unpersist()
     return paths
 
 
