@@ -2,19 +2,20 @@
 
 The table lives in a folder with three parts:
 
-``keys/v<N>``
+``keys/v<N>-<id>``
     every (customer_id, email) pair seen so far with the smallest ``row_seq``
     that carried it, valid or not, so a later copy of an invalid line is
     still recognised as a repeat;
-``target/v<N>``
+``target/v<N>-<id>``
     the clean rows as of version ``N``;
 ``log``
-    one appended row per merged batch: its id and the version it produced.
+    one appended row per merged batch: its id, the version it produced and
+    the folders of that version.
 
-A merge writes the next version of ``keys`` and ``target`` to new folders and
-only then appends its log row.  Readers follow the log, so a merge stopped
-half-way is invisible, and a batch already in the log is skipped, so a
-restart repeats no batch's effect.
+A merge writes the next version of ``keys`` and ``target`` to new folders
+(never reusing one, never deleting one) and only then appends its log row.
+Readers follow the log, so a merge stopped half-way is invisible, and a batch
+already in the log is skipped, so a restart repeats no batch's effect.
 """
 
 from __future__ import annotations
@@ -24,12 +25,20 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesops.operators import customers as ops
 from salesops.sources.schemas import CLEAN_CUSTOMERS, RAW_CUSTOMERS
-
-_LOG_SCHEMA = StructType([StructField("batch_id", LongType(), False), StructField("version", LongType(), False)])
+from salesops.sources.workspace import new_run_id
+
+_LOG_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType(), False),
+        StructField("version", LongType(), False),
+        StructField("keys_path", StringType(), False),
+        StructField("target_path", StringType(), False),
+    ]
+)
 _KEY_SCHEMA = StructType(
     [RAW_CUSTOMERS["customer_id"], RAW_CUSTOMERS["email"], StructField("first_row_seq", LongType(), True)]
 )
@@ -49,47 +58,52 @@ class CustomerTable:
         except AnalysisException:
             return None
 
-    def _state(self) -> tuple[set[int], int]:
+    def _state(self) -> tuple[set[int], dict | None]:
         log = self._log()
         if log is None:
-            return set(), 0
+            return set(), None
         rows = log.collect()
-        return {r.batch_id for r in rows}, max((r.version for r in rows), default=0)
+        latest = max(rows, key=lambda r: r.version, default=None)
+        return {r.batch_id for r in rows}, None if latest is None else latest.asDict()
 
-    def _keys(self, version: int) -> DataFrame:
-        if version == 0:
+    def _keys(self, state: dict | None) -> DataFrame:
+        if state is None:
             return self.spark.createDataFrame([], _KEY_SCHEMA)
-        return self.spark.read.schema(_KEY_SCHEMA).parquet(f"{self.root}/keys/v{version}")
+        return self.spark.read.schema(_KEY_SCHEMA).parquet(state["keys_path"])
 
-    def _target(self, version: int) -> DataFrame:
-        if version == 0:
+    def _target(self, state: dict | None) -> DataFrame:
+        if state is None:
             return self.spark.createDataFrame([], CLEAN_CUSTOMERS)
-        return self.spark.read.schema(CLEAN_CUSTOMERS).parquet(f"{self.root}/target/v{version}")
+        return self.spark.read.schema(CLEAN_CUSTOMERS).parquet(state["target_path"])
 
     def merge_batch(self, batch_id: int, lines: DataFrame) -> bool:
         """Merge one batch of raw lines; returns False when it was merged before."""
-        merged, version = self._state()
+        merged, state = self._state()
         if batch_id in merged:
             return False
         keys = list(ops.DEDUP_KEYS)
         batch_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("first_row_seq"))
         all_keys = (
-            self._keys(version)
+            self._keys(state)
             .unionByName(batch_first)
             .groupBy(*keys)
             .agg(F.min("first_row_seq").alias("first_row_seq"))
         )
-        nxt = version + 1
+        version = (0 if state is None else state["version"]) + 1
+        suffix = f"v{version}-{new_run_id()}"
+        paths = {"keys_path": f"{self.root}/keys/{suffix}", "target_path": f"{self.root}/target/{suffix}"}
         # The merged keys are written first and read back, so the target below
         # starts from stored data instead of recomputing the key merge.
-        all_keys.write.mode("overwrite").parquet(f"{self.root}/keys/v{nxt}")
-        firsts = self._keys(nxt).select(F.col("first_row_seq").alias("row_seq"))
+        all_keys.write.parquet(paths["keys_path"])
+        firsts = self.spark.read.schema(_KEY_SCHEMA).parquet(paths["keys_path"])
+        firsts = firsts.select(F.col("first_row_seq").alias("row_seq"))
         survivors = lines.join(firsts, "row_seq", "left_semi")
         batch_clean = ops.clean_customers_from_firsts(survivors, self.as_of)
-        kept_before = self._target(version).join(firsts, "row_seq", "left_semi")
-        target = kept_before.unionByName(batch_clean)
-        target.write.mode("overwrite").parquet(f"{self.root}/target/v{nxt}")
-        entry = self.spark.createDataFrame([(int(batch_id), nxt)], _LOG_SCHEMA)
+        kept_before = self._target(state).join(firsts, "row_seq", "left_semi")
+        kept_before.unionByName(batch_clean).write.parquet(paths["target_path"])
+        entry = self.spark.createDataFrame(
+            [(int(batch_id), version, paths["keys_path"], paths["target_path"])], _LOG_SCHEMA
+        )
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True
 

@@ -17,7 +17,7 @@ from salesops.operators import customers as ops
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_export, write_csv_table
 from salesops.sources.schemas import CLEAN_CUSTOMERS
-from salesops.sources.workspace import fresh_dir, job_dir
+from salesops.sources.workspace import finish_run, fresh_dir, start_run
 
 # Reference instant for account ages, fixed so that reruns agree.
 AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -114,28 +114,31 @@ def clean_customers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_customer_cleaning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.datetime = AS_OF
 ) -> dict[str, str]:
-    """The whole cleaning run: audit, clean, quarantine, summary and CSV export.
+    """The whole cleaning run: audit, clean table, quarantine, summary and CSV export.
 
     Reads the raw export with its declared schema, writes the audit before
     cleaning, then the clean table, the quarantined lines beside it, the run
-    summary and the CRM export.  Every output replaces the previous run's and
-    only becomes visible once complete.  Returns the output locations.
+    summary and the CRM export, all in a new run folder under ``out_dir``
+    (default: the job's shared folder).  The run is published, and replaces
+    the previous run as the current output, only once every table is
+    complete.  Returns the output locations.
     """
-    out_dir = out_dir or job_dir(spark, "customer_cleaning", data_dir)
+    run = start_run(spark, "customer_cleaning", data_dir, out_dir)
     raw = _raw(spark, data_dir)
     paths = {
-        "audit": f"{out_dir}/audit",
-        "clean": f"{out_dir}/clean_customers",
-        "quarantine": f"{out_dir}/quarantine",
-        "summary": f"{out_dir}/summary",
-        "export": f"{out_dir}/clean_customers_csv",
+        "audit": run.table("audit"),
+        "clean": run.table("clean_customers"),
+        "quarantine": run.table("quarantine"),
+        "summary": run.table("summary"),
+        "export": run.table("clean_customers_csv"),
     }
-    ops.quality_audit(raw).write.mode("overwrite").parquet(paths["audit"])
-    ops.clean_customers(raw, as_of).write.mode("overwrite").parquet(paths["clean"])
-    ops.quarantine_invalid(raw).write.mode("overwrite").parquet(paths["quarantine"])
-    ops.cleaning_summary(raw).write.mode("overwrite").parquet(paths["summary"])
+    ops.quality_audit(raw).write.parquet(paths["audit"])
+    ops.clean_customers(raw, as_of).write.parquet(paths["clean"])
+    ops.quarantine_invalid(raw).write.parquet(paths["quarantine"])
+    ops.cleaning_summary(raw).write.parquet(paths["summary"])
     clean = spark.read.schema(CLEAN_CUSTOMERS).parquet(paths["clean"])
     write_csv_table(clean, paths["export"])
+    finish_run(spark, run)
     return paths
 
 
@@ -146,20 +149,22 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated lines that fail validation, written beside the clean table."""
-    out_dir = job_dir(spark, "customer_cleaning", data_dir)
-    path = f"{out_dir}/quarantine"
-    ops.quarantine_invalid(_raw(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Run the cleaning job and return the invalid lines it set aside beside the clean table."""
+    paths = run_customer_cleaning(spark, data_dir)
+    return spark.read.parquet(paths["quarantine"])
 
 
 def export_clean_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean table as a headed CSV folder (no row key) and read it back."""
-    out_dir = job_dir(spark, "customer_export", data_dir)
-    path = f"{out_dir}/clean_customers_csv"
+    """Export the clean table as a headed CSV folder (no row key) and read it back.
+
+    Each run writes a new export folder and then publishes it as the current
+    export, so readers of the latest run always see exactly one complete export.
+    """
+    run = start_run(spark, "customer_export", data_dir)
+    path = run.table("clean_customers_csv")
     write_csv_table(clean_customers_frame(spark, data_dir), path)
-    schema = CLEAN_CUSTOMERS
-    export_schema = type(schema)([f for f in schema.fields if f.name != "row_seq"])
+    finish_run(spark, run)
+    export_schema = type(CLEAN_CUSTOMERS)([f for f in CLEAN_CUSTOMERS.fields if f.name != "row_seq"])
     return read_csv_export(spark, path, export_schema)
 
 

@@ -14,7 +14,7 @@ from salesops.operators.reshape import metrics_long
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_table
 from salesops.sources.schemas import USER_EVENTS
-from salesops.sources.workspace import job_dir
+from salesops.sources.workspace import finish_run, start_run
 
 WINDOW_DAYS = 30
 
@@ -88,7 +88,8 @@ def run_funnel_report(
 ) -> dict[str, str]:
     """The whole funnel analysis: tables per source, drop-off, revenue by source, metrics.
 
-    The log is the Parquet table of ``data_dir`` read with its declared
+    Tables go to a new run folder under ``out_dir`` (default: the job's
+    shared folder), published once all are written.  The log is the Parquet table of ``data_dir`` read with its declared
     schema, or ``events`` when given (for example from ``read_event_log_csv``,
     which fails on unreadable event times).  The one-row overview is computed
     once and cached (it is a single row); the drop-off table and the long
@@ -96,28 +97,29 @@ def run_funnel_report(
     into a per-(user, source) table written beside the reports; every report
     is derived from that table.
     """
-    out_dir = out_dir or job_dir(spark, "funnel_report", data_dir)
+    run = start_run(spark, "funnel_report", data_dir, out_dir)
     log = events if events is not None else tables.user_events(spark, data_dir)
     window = ops.trailing_window(log, days=WINDOW_DAYS)
     paths = {
-        "user_sources": f"{out_dir}/user_source_stages",
-        "by_source": f"{out_dir}/funnel_by_source",
-        "drop_off": f"{out_dir}/funnel_drop_off",
-        "revenue_by_source": f"{out_dir}/revenue_by_source",
-        "metrics": f"{out_dir}/funnel_metrics",
+        "user_sources": run.table("user_source_stages"),
+        "by_source": run.table("funnel_by_source"),
+        "drop_off": run.table("funnel_drop_off"),
+        "revenue_by_source": run.table("revenue_by_source"),
+        "metrics": run.table("funnel_metrics"),
     }
     # One shuffle of the events: every table below derives from this written aggregate.
-    ops.user_source_stage_times(window).write.mode("overwrite").parquet(paths["user_sources"])
+    ops.user_source_stage_times(window).write.parquet(paths["user_sources"])
     per_user_source = spark.read.parquet(paths["user_sources"])
-    ops.by_source_from(per_user_source).write.mode("overwrite").parquet(paths["by_source"])
-    ops.revenue_by_source_from(per_user_source).write.mode("overwrite").parquet(paths["revenue_by_source"])
+    ops.by_source_from(per_user_source).write.parquet(paths["by_source"])
+    ops.revenue_by_source_from(per_user_source).write.parquet(paths["revenue_by_source"])
     summary = ops.summarize_users(ops.users_from_sources(per_user_source))
     overview = ops.overview_from_summary(summary).cache()
     try:
-        ops.drop_off_from_counts(overview).write.mode("overwrite").parquet(paths["drop_off"])
-        metrics_long(overview).write.mode("overwrite").parquet(paths["metrics"])
+        ops.drop_off_from_counts(overview).write.parquet(paths["drop_off"])
+        metrics_long(overview).write.parquet(paths["metrics"])
     finally:
         overview.unpersist()
+    finish_run(spark, run)
     return paths
 
 

@@ -24,7 +24,11 @@ from salesops.operators.reshape import metrics_long
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_table
 from salesops.sources.schemas import MONEY, PRODUCTS, SALE_RECORDS
-from salesops.sources.workspace import job_dir
+from salesops.sources.workspace import finish_run, job_dir, new_run_id, start_run
+
+# Layout of the month-partitioned rep summary: data files, then with partition columns.
+_MONTHLY_REP_SCHEMA = "sales_rep string, orders bigint, revenue decimal(18,2), cost decimal(18,2), customers bigint, month date"
+_MONTHLY_REP_TABLE_SCHEMA = _MONTHLY_REP_SCHEMA + ", run string"
 
 # The month restated by the backfill report.
 BACKFILL_MONTH = dt.date(2024, 3, 1)
@@ -173,32 +177,33 @@ def run_sales_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
     KPI table (core, growth and summary metrics, each name prefixed by its
     source).
     """
-    out_dir = out_dir or job_dir(spark, "sales_dashboard", data_dir)
+    run = start_run(spark, "sales_dashboard", data_dir, out_dir)
     sales, catalog = _sales(spark, data_dir), tables.products(spark, data_dir)
     paths = {
-        "regions": f"{out_dir}/regional_performance",
-        "leaderboard": f"{out_dir}/top_reps",
-        "categories": f"{out_dir}/category_performance",
-        "daily": f"{out_dir}/daily_revenue",
-        "metrics": f"{out_dir}/kpis",
+        "regions": run.table("regional_performance"),
+        "leaderboard": run.table("top_reps"),
+        "categories": run.table("category_performance"),
+        "daily": run.table("daily_revenue"),
+        "metrics": run.table("kpis"),
     }
     # The three compared months are read from the order lines once and kept
     # (memory, spilling to disk) while every table below is derived from them.
     labelled = ops.label_periods(sales).persist(StorageLevel.MEMORY_AND_DISK)
     current = labelled.where(F.col("period") == ops.CURRENT).drop("period")
     try:
-        ops.regional_performance(labelled).write.mode("overwrite").parquet(paths["regions"])
-        ops.top_reps(current, LEADERBOARD_SIZE).write.mode("overwrite").parquet(paths["leaderboard"])
-        ops.category_performance(current, catalog).write.mode("overwrite").parquet(paths["categories"])
-        ops.daily_revenue(current).write.mode("overwrite").parquet(paths["daily"])
+        ops.regional_performance(labelled).write.parquet(paths["regions"])
+        ops.top_reps(current, LEADERBOARD_SIZE).write.parquet(paths["leaderboard"])
+        ops.category_performance(current, catalog).write.parquet(paths["categories"])
+        ops.daily_revenue(current).write.parquet(paths["daily"])
         kpis = (
             metrics_long(ops.core_metrics(current), prefix="core_")
             .unionByName(metrics_long(ops.growth_metrics(labelled), prefix="growth_"))
             .unionByName(metrics_long(ops.executive_summary(current), prefix="summary_"))
         )
-        kpis.write.mode("overwrite").parquet(paths["metrics"])
+        kpis.write.parquet(paths["metrics"])
     finally:
         labelled.unpersist()
+    finish_run(spark, run)
     return paths
 
 
@@ -208,31 +213,40 @@ def sales_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"])
 
 
-def run_monthly_rep_summary(spark: SparkSession, sales: DataFrame, path: str) -> None:
-    """Write per-(month, rep) results partitioned by month.
+def write_monthly_rep_summary(spark: SparkSession, sales: DataFrame, root: str) -> str:
+    """Add one run of per-(month, rep) results to the month-partitioned table at ``root``.
 
-    Dynamic partition overwrite replaces only the months present in
-    ``sales``; Spark stages the new files and swaps whole month folders at
-    job commit, so a stopped run leaves no partial month visible.
+    The run's rows are written, partitioned by month, into a new run folder;
+    only after that write has committed are its months recorded in the
+    table's month log.  Reading the table takes, for every month, the latest
+    recorded run, so a rerun replaces exactly the months in its input, a
+    stopped run leaves no partial month visible, and no file is ever deleted.
+    Returns the run id.
     """
-    (
-        ops.monthly_rep_summary(sales)
-        .repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
+    run_id = new_run_id()
+    summary = ops.monthly_rep_summary(sales)
+    summary.repartition("month").write.partitionBy("month").parquet(f"{root}/runs/run={run_id}")
+    written = spark.read.schema(_MONTHLY_REP_SCHEMA).parquet(f"{root}/runs/run={run_id}")
+    months = written.select("month").distinct().withColumn("run", F.lit(run_id))
+    months.coalesce(1).write.mode("append").parquet(f"{root}/month_log")
+    return run_id
+
+
+def read_monthly_rep_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The month-partitioned rep summary: for every month, its latest recorded run."""
+    log = spark.read.schema("month date, run string").parquet(f"{root}/month_log")
+    current = log.groupBy("month").agg(F.max("run").alias("run"))
+    table = spark.read.option("basePath", f"{root}/runs").schema(_MONTHLY_REP_TABLE_SCHEMA).parquet(f"{root}/runs")
+    return table.join(current, ["run", "month"], "left_semi").select(
+        "month", "sales_rep", "orders", "revenue", "cost", "customers"
     )
 
 
 def monthly_rep_summary_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the month-partitioned rep summary and return the table's contents."""
-    path = f"{job_dir(spark, 'monthly_rep_summary-v1', data_dir)}/table"
-    run_monthly_rep_summary(spark, _sales(spark, data_dir), path)
-    written = spark.read.parquet(path)
-    return written.select(
-        F.col("month").cast("date"), "sales_rep", "orders", "revenue", "cost", "customers"
-    )
+    root = job_dir(spark, "monthly_rep_summary-v2", data_dir)
+    write_monthly_rep_summary(spark, _sales(spark, data_dir), root)
+    return read_monthly_rep_summary(spark, root)
 
 
 def read_sales_csv(spark: SparkSession, sales_path: str, products_path: str) -> tuple[DataFrame, DataFrame]:

@@ -111,17 +111,19 @@ def _with_file_position(raw: DataFrame, name: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str, *, drop: Iterable[str] = ("row_seq",)) -> None:
-    """Write ``df`` as a headed CSV folder at ``path``, replacing earlier output.
+    """Write ``df`` as a headed CSV folder at ``path``, which must not exist yet.
 
     The row key columns in ``drop`` are left out.  NULL is an empty field, the
     empty string is ``""``, nothing is trimmed, and zone-free timestamps are
     written as ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``.  Spark's commit protocol makes
-    the new folder visible only once every part file is complete.
+    the folder complete only once every part file is.  Nothing existing is
+    ever replaced: jobs give each export a new folder and publish it (see
+    ``salesops.sources.workspace.Run``).
     """
     keep = [c for c in df.columns if c not in set(drop)]
     (
         df.select(*keep)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

@@ -3,9 +3,10 @@
 Each job reads its input folder as a file stream with the declared schema,
 keeps its state in a checkpoint folder and records every micro-batch's
 changed rows in an append-only change log keyed by batch id.  A restart
-resumes from the checkpoint; a batch replayed after a failure rewrites its
-own change-log folder instead of adding a second copy, so nothing is lost or
-counted twice.  The current result is the latest change per key.
+resumes from the checkpoint; a batch replayed after a failure writes the
+same rows again, and since the current result is the latest change per key,
+a replayed batch is read once: nothing is lost or counted twice, and no
+file is ever rewritten or deleted.
 
 Late events are never dropped: state is kept per key without a watermark on
 event time.  Redelivered events are recognised by ``event_id`` within a
@@ -16,8 +17,10 @@ bounded however long the stream runs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +34,7 @@ REDELIVERY_WINDOW = "1 hour"
 
 # Part of every state folder name: a change to a job's state layout gets a new
 # folder instead of meeting an incompatible checkpoint.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_path(data_dir: str, name: str) -> str:
@@ -94,15 +97,17 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 def run_to_change_log(aggregate: DataFrame, out_dir: str, name: str) -> StreamingQuery:
     """Run ``aggregate`` in update mode until its input is drained.
 
-    Each micro-batch's updated rows go to ``<out_dir>/changes/batch=<id>``,
-    overwritten if the batch is replayed; progress is checkpointed in
-    ``<out_dir>/checkpoint``.
+    Each micro-batch's updated rows go to a new folder
+    ``<out_dir>/changes/batch=<id>/attempt=<uuid>``; progress is checkpointed
+    in ``<out_dir>/checkpoint``.  A batch replayed after a failure writes the
+    same rows again under a new attempt, which ``latest_state`` reads as one.
     """
     changes = f"{out_dir}/changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{changes}/batch={batch_id}"
+        attempt = uuid.uuid4().hex
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(
+            f"{changes}/batch={batch_id}/attempt={attempt}"
         )
 
     query = (
@@ -120,7 +125,10 @@ def run_to_change_log(aggregate: DataFrame, out_dir: str, name: str) -> Streamin
 def latest_state(spark: SparkSession, out_dir: str, keys: Sequence[str], schema) -> DataFrame:
     """The newest change per key from a change log written by ``run_to_change_log``."""
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    log = spark.read.schema(f"{fields}, _batch long").parquet(f"{out_dir}/changes/batch=*")
+    try:
+        log = spark.read.schema(f"{fields}, _batch long").parquet(f"{out_dir}/changes/batch=*/attempt=*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     newest = Window.partitionBy(*keys).orderBy(F.desc("_batch"))
     return (
         log.withColumn("_rank", F.row_number().over(newest))

@@ -60,11 +60,12 @@ def test_csv_round_trip_of_sales_keeps_every_row(spark, sf001, scratch):
     assert sorted_rows(back.collect()) == sorted_rows(sales.collect())
 
 
-def test_customer_export_round_trip_and_replacement(spark, sf001, scratch):
+def test_customer_export_round_trip_and_no_replacement_in_place(spark, sf001, scratch):
     clean = cplans.clean_customers_frame(spark, sf001)
     path = f"{scratch}/export"
     write_csv_table(clean, path)
-    write_csv_table(clean, path)
+    with pytest.raises(Exception):
+        write_csv_table(clean, path)
     schema = type(CLEAN_CUSTOMERS)([f for f in CLEAN_CUSTOMERS.fields if f.name != "row_seq"])
     back = read_csv_export(spark, path, schema)
     assert "row_seq" not in back.columns
@@ -75,6 +76,20 @@ def test_customer_export_round_trip_and_replacement(spark, sf001, scratch):
     )
 
 
+def test_export_job_publishes_one_current_export_per_run(spark, sf001):
+    from salesops.sources.workspace import job_dir, latest_run
+
+    root = job_dir(spark, "customer_export", sf001)
+    first = cplans.export_clean_customers_csv(spark, sf001)
+    run_a = latest_run(spark, root)
+    second = cplans.export_clean_customers_csv(spark, sf001)
+    run_b = latest_run(spark, root)
+    assert run_a.run_id < run_b.run_id
+    assert sorted_rows(first.collect()) == sorted_rows(second.collect())
+    current = read_csv_export(spark, run_b.table("clean_customers_csv"), first.schema)
+    assert current.count() == cplans.clean_customers_frame(spark, sf001).count()
+
+
 def test_upsert_in_batches_equals_cleaning_at_once(spark, sf001, scratch):
     raw = tables.raw_customers(spark, sf001)
     table = CustomerTable(spark, f"{scratch}/table", AS_OF)
@@ -97,13 +112,13 @@ def test_upsert_remembers_keys_of_invalid_lines(spark, scratch):
 
 
 def test_month_partitioned_rewrite_replaces_only_its_months(spark, scratch):
-    path = f"{scratch}/rep_summary"
+    root = f"{scratch}/rep_summary"
     rows = [("1", dt.datetime(2024, 1, 5), 1, 1, "A", "N", Decimal("10"), Decimal("1")),
             ("2", dt.datetime(2024, 2, 5), 1, 1, "A", "N", Decimal("20"), Decimal("2"))]
-    splans.run_monthly_rep_summary(spark, spark.createDataFrame(rows, SALE_RECORDS), path)
+    splans.write_monthly_rep_summary(spark, spark.createDataFrame(rows, SALE_RECORDS), root)
     redo = [("3", dt.datetime(2024, 2, 9), 2, 1, "A", "N", Decimal("5"), Decimal("1"))]
-    splans.run_monthly_rep_summary(spark, spark.createDataFrame(redo, SALE_RECORDS), path)
-    got = {(str(r.month), r.sales_rep): (r.orders, r.revenue) for r in spark.read.parquet(path).collect()}
+    splans.write_monthly_rep_summary(spark, spark.createDataFrame(redo, SALE_RECORDS), root)
+    got = {(str(r.month), r.sales_rep): (r.orders, r.revenue) for r in splans.read_monthly_rep_summary(spark, root).collect()}
     assert got == {("2024-01-01", "A"): (1, Decimal("10.00")), ("2024-02-01", "A"): (1, Decimal("5.00"))}
 
 
