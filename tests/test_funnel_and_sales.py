@@ -183,3 +183,15 @@ def test_approx_stage_counts_stay_within_five_percent(spark, sf001):
     approx = fplans.approx_funnel_stages(spark, sf001).first()
     for name in exact.asDict():
         assert abs(approx[name] - exact[name]) <= 0.05 * exact[name]
+
+
+def test_overview_row_holds_every_funnel_figure(spark):
+    w = fops.trailing_window(_events(spark))
+    overview = fops.funnel_overview(w).first().asDict()
+    assert len(overview) == 29
+    expected = {}
+    for part in (fops.funnel_conversion(w), fops.time_to_conversion(w), fops.revenue_funnel(w)):
+        expected.update(part.first().asDict())
+    assert {k: overview[k] for k in expected} == expected
+    assert overview["payment_to_purchase_users_dropped"] == -2
+    assert overview["view_to_cart_drop_off_rate"] == 33.33
