@@ -24,6 +24,8 @@ from salesops.functions.numeric import r2, rate, safe_divide, sum_or_zero
 from salesops.functions.temporal import MICROS_PER_MINUTE, micros_between, minutes_between, ntz_literal
 from salesops.operators.reshape import share_of_total
 
+# Funnel stages in order (event types matched exactly), their count columns,
+# and the labels of the four transitions between adjacent stages.
 STAGES = ("page_view", "add_to_cart", "checkout_start", "payment_info", "purchase")
 STAGE_COUNT_COLUMNS = (
     "stage1_views", "stage2_cart", "stage3_checkout", "stage4_payment", "stage5_purchase",
