@@ -38,7 +38,10 @@ def title_case(x) -> Column:
     non-letter, each piece is ``initcap``-ed and the pieces are joined again.
     """
     pieces = F.split(as_column(x), AFTER_NON_LETTER)
-    return F.array_join(F.transform(pieces, F.initcap), "")
+    # initcap uses the one-character title case; "ß" is the letter whose
+    # Unicode title case is two characters ("Ss"), so it is spelled out.
+    titled = F.transform(pieces, lambda p: F.regexp_replace(F.initcap(p), "^ß", "Ss"))
+    return F.array_join(titled, "")
 
 
 def lower_full(x) -> Column:
