@@ -36,6 +36,9 @@ REDELIVERY_WINDOW = "1 hour"
 # folder instead of meeting an incompatible checkpoint.
 STATE_VERSION = "v2"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_path(data_dir: str, name: str) -> str:
     """Streaming location of table ``name``: a one-character glob on its path.
@@ -110,14 +113,26 @@ def run_to_change_log(aggregate: DataFrame, out_dir: str, name: str) -> Streamin
             f"{changes}/batch={batch_id}/attempt={attempt}"
         )
 
-    query = (
+    writer = (
         aggregate.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
-        .start()
     )
+    # State lives in RocksDB (local disk, checkpointed to the shared folder)
+    # rather than on the JVM heap.  The setting is read when the query starts
+    # and then kept in its checkpoint, so it is set for the start only.
+    spark = aggregate.sparkSession
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
     return query
 
