@@ -218,7 +218,7 @@ def clean_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     invalid first line still displaces its later copies before it is dropped
     itself.
     """
-    return enrich_customers(filter_valid_customers(prepare_customers(raw)), as_of)
+    return clean_customers_from_firsts(dedup_keep_first(raw), as_of)
 
 
 def null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
