@@ -222,3 +222,23 @@ def test_dashboard_tables_equal_the_standalone_reports(spark, odd_dir, scratch):
                           ("summary_", splans.executive_summary)):
         for name, value in query(spark, odd_dir).first().asDict().items():
             assert metrics[prefix + name] == (None if value is None else float(value)), name
+
+
+def test_streams_resume_where_they_stopped(spark, scratch):
+    feed, out = f"{scratch}/feed2", f"{scratch}/resume"
+    first = [_event(1, 1, 1, "page_view", "email", None, 1), _event(2, 1, 1, "purchase", "email", "10", 1)]
+    later = [_event(3, 2, 1, "page_view", "email", None, 8), _event(2, 1, 1, "purchase", "email", "10", 8),
+             _event(4, 1, 1, "page_view", "ads", None, 8)]
+    spark.createDataFrame(first, USER_EVENTS).coalesce(1).write.parquet(f"{feed}/part=1")
+    schema = None
+    for name in ("resume_a", "resume_b"):
+        events = jobs.read_stream(spark, f"{feed}/*", USER_EVENTS)
+        agg = jobs.daily_stage_users(events)
+        schema = agg.schema
+        jobs.run_to_change_log(agg, out, name)
+        if name == "resume_a":
+            got = {(r.event_type, r.users) for r in jobs.latest_state(spark, out, ["event_day", "event_type"], schema).collect()}
+            assert got == {("page_view", 1), ("purchase", 1)}
+            spark.createDataFrame(later, USER_EVENTS).coalesce(1).write.parquet(f"{feed}/part=2")
+    got = {(r.event_type, r.users) for r in jobs.latest_state(spark, out, ["event_day", "event_type"], schema).collect()}
+    assert got == {("page_view", 2), ("purchase", 1)}
