@@ -174,13 +174,8 @@ def funnel_stages(events: DataFrame, stages=STAGES) -> DataFrame:
 
 
 def _conversion_columns(n):
-    return [
-        rate(n[1], n[0]).alias("view_to_cart_rate"),
-        rate(n[2], n[1]).alias("cart_to_checkout_rate"),
-        rate(n[3], n[2]).alias("checkout_to_payment_rate"),
-        rate(n[4], n[3]).alias("payment_to_purchase_rate"),
-        rate(n[4], n[0]).alias("overall_conversion_rate"),
-    ]
+    steps = [rate(n[i + 1], n[i]).alias(name) for i, name in enumerate(CONVERSION_RATE_COLUMNS)]
+    return steps + [rate(n[-1], n[0]).alias("overall_conversion_rate")]
 
 
 def funnel_conversion(events: DataFrame, stages=STAGES) -> DataFrame:
