@@ -161,6 +161,7 @@ def test_quarantine_and_clean_cover_every_deduplicated_line(spark, sf001):
 
 
 def _hand_customers(spark):
+    # Customer lines made up for the test, with deliberately dirty values.
     rows = [
         (1, 1, "  anne-marie ", "o'neil", "Ann@Example.com", " 555-1 ", "new york", 30.0, "2024-05-01"),
         (2, 1, "  anne-marie ", "o'neil", "Ann@Example.com", " 555-1 ", "new york", 30.0, "2024-05-01"),

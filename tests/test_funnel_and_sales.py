@@ -13,6 +13,7 @@ T = dt.datetime
 
 
 def _events(spark):
+    # Events made up for the test.
     rows = [
         (1, 1, "s1", T(2024, 3, 1, 12, 0), "page_view", "email", None),
         (2, 1, "s1", T(2024, 3, 1, 12, 10), "add_to_cart", "email", None),
@@ -94,6 +95,7 @@ def test_empty_window_gives_zero_counts_and_null_rates(spark):
 
 
 def _sales(spark):
+    # Order lines made up for the test.
     rows = [
         ("1", T(2023, 3, 15), 1, 1, "A", "North", "200", "100"),
         ("2", T(2024, 2, 29, 23, 59), 1, 1, "A", "North", "250", "150"),

@@ -32,6 +32,7 @@ def _write_text(path, name, text):
 
 def test_csv_reader_tokens_quotes_and_file_order(spark, scratch):
     folder = f"{scratch}/customers"
+    # CSV text made up for the test: quoting, missing-value tokens and a line break.
     header = "customer_id,first_name,last_name,email,phone,city,age,registration_date\n"
     _write_text(folder, "part-0.csv", header + '1, Ann ,"O""Neil",a@x,N/A,"Oslo, N",30,2024-01-01\n2,NA,b,,,  ,n/a,\n')
     _write_text(folder, "part-1.csv", header + '3,"multi\nline",c,c@x,555,Rome,None,null\n')
@@ -46,6 +47,7 @@ def test_csv_reader_tokens_quotes_and_file_order(spark, scratch):
 
 def test_csv_reader_fails_on_unreadable_event_time(spark, scratch):
     folder = f"{scratch}/events"
+    # An event line made up for the test, with an impossible event time.
     header = ",".join(f.name for f in USER_EVENTS.fields) + "\n"
     _write_text(folder, "part-0.csv", header + "1,2,s,2024-13-45 00:00:00,page_view,email,/,,2024-01-01 00:00:00\n")
     with pytest.raises(Exception, match="event_date"):
@@ -102,6 +104,7 @@ def test_upsert_in_batches_equals_cleaning_at_once(spark, sf001, scratch):
 
 
 def test_upsert_remembers_keys_of_invalid_lines(spark, scratch):
+    # Customer lines made up for the test.
     first = spark.createDataFrame([(1, 1, "a", "b", "bad-email", None, None, 20.0, None)], RAW_CUSTOMERS)
     later = spark.createDataFrame([(2, 1, "a", "b", "bad-email", None, None, 20.0, None),
                                    (3, 2, "c", "d", "c@x", None, None, 20.0, None)], RAW_CUSTOMERS)

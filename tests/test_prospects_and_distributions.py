@@ -24,6 +24,7 @@ MAX_FACTOR = (1 + CEILINGS[0]) * (1 + CEILINGS[1]) * (1 + CEILINGS[2])
 
 
 def _prospects(spark):
+    # Hotels made up for the test.
     rows = [
         (1, "Hotel A", "a.example", "Rome", 100, 100.0, 0.75),
         (2, "Hotel B", "b.example", "Rome", 50, 80.0, 0.0),
