@@ -36,6 +36,9 @@ REDELIVERY_WINDOW = "1 hour"
 # folder instead of meeting an incompatible checkpoint.
 STATE_VERSION = "v2"
 
+# Files taken per micro-batch, so a large backlog is worked off in bounded batches.
+FILES_PER_BATCH = 256
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -159,20 +162,20 @@ def _drain(spark: SparkSession, aggregate: DataFrame, out_dir: str, name: str, k
 
 def streaming_daily_stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per event day and stage, from the event log read as a stream."""
-    events = read_stream(spark, stream_path(data_dir, "user_events"), USER_EVENTS)
+    events = read_stream(spark, stream_path(data_dir, "user_events"), USER_EVENTS, FILES_PER_BATCH)
     out_dir = job_dir(spark, f"streaming_daily_stage_users-{STATE_VERSION}", data_dir)
     return _drain(spark, daily_stage_users(events), out_dir, "daily_stage_users", ["event_day", "event_type"])
 
 
 def streaming_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per traffic source, from the event log read as a stream."""
-    events = read_stream(spark, stream_path(data_dir, "user_events"), USER_EVENTS)
+    events = read_stream(spark, stream_path(data_dir, "user_events"), USER_EVENTS, FILES_PER_BATCH)
     out_dir = job_dir(spark, f"streaming_source_revenue-{STATE_VERSION}", data_dir)
     return _drain(spark, source_revenue(events), out_dir, "source_revenue", ["traffic_source"])
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day, from the order feed read as a stream."""
-    sales = read_stream(spark, stream_path(data_dir, "sale_records"), SALE_RECORDS)
+    sales = read_stream(spark, stream_path(data_dir, "sale_records"), SALE_RECORDS, FILES_PER_BATCH)
     out_dir = job_dir(spark, f"streaming_daily_sales-{STATE_VERSION}", data_dir)
     return _drain(spark, daily_sales(sales), out_dir, "daily_sales", ["sale_day"])
