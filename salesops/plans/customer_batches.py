@@ -1,47 +1,61 @@
 """Incremental cleaning: merge arriving batches of export lines into the clean table.
 
-The table lives in a folder with three parts:
-
-``keys/v<N>-<id>``
-    every (customer_id, email) pair seen so far with the smallest ``row_seq``
-    that carried it, valid or not, so a later copy of an invalid line is
-    still recognised as a repeat;
-``target/v<N>-<id>``
-    the clean rows as of version ``N``;
-``log``
-    one appended row per merged batch: its id, the version it produced and
-    the folders of that version.
-
-A merge writes the next version of ``keys`` and ``target`` to new folders
-(never reusing one, never deleting one) and only then appends its log row.
-Readers follow the log, so a merge stopped half-way is invisible, and a batch
-already in the log is skipped, so a restart repeats no batch's effect.
+Every merge only adds files; nothing is rewritten or deleted.  A batch adds
+three small tables, each in a new attempt folder:
+
+``keys``
+    the (customer_id, email) pairs whose first line, so far, is in this
+    batch, with that line's ``row_seq`` (valid or not, so a later copy of an
+    invalid line is still recognised as a repeat);
+``target``
+    the batch's clean rows: its first lines that pass validation;
+``displaced``
+    the ``row_seq`` of earlier first lines that this batch beats with a
+    smaller ``row_seq`` for the same pair (only when batches arrive out of
+    file order).
+
+A merge reads the keys of earlier batches, writes its three tables and only
+then appends its row to the merge log.  The clean table is the union of the
+logged batches' rows minus every displaced ``row_seq``.  A merge stopped
+half-way is invisible, a batch already in the log is skipped, so a restart
+repeats no batch's effect, and each merge costs its batch plus a read of the
+key history, never a rewrite of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from salesops.operators import customers as ops
 from salesops.sources.schemas import CLEAN_CUSTOMERS, RAW_CUSTOMERS
-from salesops.sources.workspace import new_run_id
 
 _LOG_SCHEMA = StructType(
     [
         StructField("batch_id", LongType(), False),
-        StructField("version", LongType(), False),
         StructField("keys_path", StringType(), False),
         StructField("target_path", StringType(), False),
+        StructField("displaced_path", StringType(), False),
     ]
 )
 _KEY_SCHEMA = StructType(
     [RAW_CUSTOMERS["customer_id"], RAW_CUSTOMERS["email"], StructField("first_row_seq", LongType(), True)]
 )
+_DISPLACED_SCHEMA = StructType([StructField("row_seq", LongType(), True)])
+
+
+def _same_pair(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition on ``keys`` where NULL equals NULL, as in the grouping."""
+    condition = left[keys[0]].eqNullSafe(right[keys[0]])
+    for k in keys[1:]:
+        condition = condition & left[k].eqNullSafe(right[k])
+    return condition
 
 
 class CustomerTable:
@@ -52,61 +66,62 @@ class CustomerTable:
         self.root = root.rstrip("/")
         self.as_of = as_of
 
-    def _log(self) -> DataFrame | None:
+    def _merged(self) -> list:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/log")
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/log").collect()
         except AnalysisException:
-            return None
-
-    def _state(self) -> tuple[set[int], dict | None]:
-        log = self._log()
-        if log is None:
-            return set(), None
-        rows = log.collect()
-        latest = max(rows, key=lambda r: r.version, default=None)
-        return {r.batch_id for r in rows}, None if latest is None else latest.asDict()
-
-    def _keys(self, state: dict | None) -> DataFrame:
-        if state is None:
-            return self.spark.createDataFrame([], _KEY_SCHEMA)
-        return self.spark.read.schema(_KEY_SCHEMA).parquet(state["keys_path"])
-
-    def _target(self, state: dict | None) -> DataFrame:
-        if state is None:
-            return self.spark.createDataFrame([], CLEAN_CUSTOMERS)
-        return self.spark.read.schema(CLEAN_CUSTOMERS).parquet(state["target_path"])
+            return []
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def merge_batch(self, batch_id: int, lines: DataFrame) -> bool:
         """Merge one batch of raw lines; returns False when it was merged before."""
-        merged, state = self._state()
-        if batch_id in merged:
+        merged = self._merged()
+        if any(r.batch_id == batch_id for r in merged):
             return False
         keys = list(ops.DEDUP_KEYS)
-        batch_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("first_row_seq"))
-        all_keys = (
-            self._keys(state)
-            .unionByName(batch_first)
+        earlier = (
+            self._read([r.keys_path for r in merged], _KEY_SCHEMA)
             .groupBy(*keys)
-            .agg(F.min("first_row_seq").alias("first_row_seq"))
+            .agg(F.min("first_row_seq").alias("_earlier"))
         )
-        version = (0 if state is None else state["version"]) + 1
-        suffix = f"v{version}-{new_run_id()}"
-        paths = {"keys_path": f"{self.root}/keys/{suffix}", "target_path": f"{self.root}/target/{suffix}"}
-        # The merged keys are written first and read back, so the target below
-        # starts from stored data instead of recomputing the key merge.
-        all_keys.write.parquet(paths["keys_path"])
-        firsts = self.spark.read.schema(_KEY_SCHEMA).parquet(paths["keys_path"])
-        firsts = firsts.select(F.col("first_row_seq").alias("row_seq"))
-        survivors = lines.join(firsts, "row_seq", "left_semi")
-        batch_clean = ops.clean_customers_from_firsts(survivors, self.as_of)
-        kept_before = self._target(state).join(firsts, "row_seq", "left_semi")
-        kept_before.unionByName(batch_clean).write.parquet(paths["target_path"])
+        batch_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("first_row_seq"))
+        # One row per pair of this batch, beside its earlier first line if any;
+        # kept while the batch's three tables are written from it.
+        compared = (
+            batch_first.join(earlier, _same_pair(batch_first, earlier, keys), "left")
+            .select(*[batch_first[k] for k in keys], "first_row_seq", "_earlier")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        wins = F.col("_earlier").isNull() | (F.col("first_row_seq") < F.col("_earlier"))
+        attempt = f"batch={int(batch_id)}/attempt={uuid.uuid4().hex}"
+        paths = {
+            "keys_path": f"{self.root}/keys/{attempt}",
+            "target_path": f"{self.root}/target/{attempt}",
+            "displaced_path": f"{self.root}/displaced/{attempt}",
+        }
+        try:
+            compared.where(wins).select(*keys, "first_row_seq").write.parquet(paths["keys_path"])
+            compared.where(wins & F.col("_earlier").isNotNull()).select(
+                F.col("_earlier").alias("row_seq")
+            ).write.parquet(paths["displaced_path"])
+        finally:
+            compared.unpersist()
+        winners = self.spark.read.schema(_KEY_SCHEMA).parquet(paths["keys_path"])
+        survivors = lines.join(winners.select(F.col("first_row_seq").alias("row_seq")), "row_seq", "left_semi")
+        ops.clean_customers_from_firsts(survivors, self.as_of).write.parquet(paths["target_path"])
         entry = self.spark.createDataFrame(
-            [(int(batch_id), version, paths["keys_path"], paths["target_path"])], _LOG_SCHEMA
+            [(int(batch_id), paths["keys_path"], paths["target_path"], paths["displaced_path"])], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True
 
     def read(self) -> DataFrame:
         """The clean table as of the latest merged batch."""
-        return self._target(self._state()[1])
+        merged = self._merged()
+        rows = self._read([r.target_path for r in merged], CLEAN_CUSTOMERS)
+        displaced = self._read([r.displaced_path for r in merged], _DISPLACED_SCHEMA)
+        return rows.join(displaced, "row_seq", "left_anti")

@@ -245,3 +245,12 @@ def test_streams_resume_where_they_stopped(spark, scratch):
             spark.createDataFrame(later, USER_EVENTS).coalesce(1).write.parquet(f"{feed}/part=2")
     got = {(r.event_type, r.users) for r in jobs.latest_state(spark, out, ["event_day", "event_type"], schema).collect()}
     assert got == {("page_view", 2), ("purchase", 1)}
+
+
+def test_upsert_handles_batches_out_of_file_order(spark, sf001, scratch):
+    raw = tables.raw_customers(spark, sf001)
+    table = CustomerTable(spark, f"{scratch}/ooo", AS_OF)
+    cut = raw.agg(F.percentile("row_seq", 0.5)).first()[0]
+    table.merge_batch(2, raw.where(F.col("row_seq") > cut))
+    table.merge_batch(1, raw.where(F.col("row_seq") <= cut))
+    assert sorted_rows(table.read().collect()) == sorted_rows(cops.clean_customers(raw, AS_OF).collect())
