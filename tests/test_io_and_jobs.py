@@ -254,3 +254,22 @@ def test_upsert_handles_batches_out_of_file_order(spark, sf001, scratch):
     table.merge_batch(2, raw.where(F.col("row_seq") > cut))
     table.merge_batch(1, raw.where(F.col("row_seq") <= cut))
     assert sorted_rows(table.read().collect()) == sorted_rows(cops.clean_customers(raw, AS_OF).collect())
+
+
+def test_streaming_event_jobs_match_batch_sql(spark, sf001):
+    from helpers import assert_matches_sql
+
+    stage_users = jobs.streaming_daily_stage_users(spark, sf001)
+    assert_matches_sql(stage_users, sf001, """
+        SELECT CAST(event_date AS DATE) AS event_day, event_type, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+        FROM user_events
+        WHERE event_date IS NOT NULL AND user_id IS NOT NULL
+          AND event_type IN ('page_view', 'add_to_cart', 'checkout_start', 'payment_info', 'purchase')
+        GROUP BY 1, 2""")
+    revenue = jobs.streaming_source_revenue(spark, sf001)
+    assert_matches_sql(revenue, sf001, """
+        WITH p AS (SELECT DISTINCT event_id, traffic_source, amount FROM user_events
+                   WHERE event_type = 'purchase' AND traffic_source IS NOT NULL)
+        SELECT traffic_source, CAST(count(*) AS BIGINT) AS purchases,
+               CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS revenue
+        FROM p GROUP BY 1""")
