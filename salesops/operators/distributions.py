@@ -22,7 +22,7 @@ DEFAULT_PROBS = (0.25, 0.5, 0.9)
 
 def exact_percentiles(
     df: DataFrame, key: str, value: str, probs: Sequence[float] = DEFAULT_PROBS,
-    names: Sequence[str] | None = None,
+    names: Sequence[str] | None = None, bucket_width: float | None = None,
 ) -> DataFrame:
     """Per ``key``: the linear-interpolation percentile of ``value`` at each prob.
 
@@ -36,10 +36,12 @@ def exact_percentiles(
     the few buckets holding the wanted ranks; a second pass reads only those
     buckets, counts their distinct values and walks a running count inside
     each bucket.  The largest sort is over one key's buckets, not its rows.
+    ``bucket_width`` (default 1) sets the bucket size; widen it for values
+    such as row numbers that are spread over a large range.
     """
     names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in probs]
     values = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(
-        key, value, F.floor(F.col(value)).alias("_bucket")
+        key, value, F.floor(F.col(value) / F.lit(float(bucket_width or 1))).alias("_bucket")
     )
     per_bucket = values.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     by_bucket = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.operators import customers as ops
+from salesops.operators.distributions import exact_percentiles
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_export, write_csv_table
 from salesops.sources.schemas import CLEAN_CUSTOMERS
@@ -168,6 +169,21 @@ def export_clean_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_export(spark, path, export_schema)
 
 
+def median_row_seq(raw: DataFrame):
+    """The exact median ``row_seq``, without gathering the column in one task.
+
+    Row numbers are counted in about 4,096 equal ranges first; only the range
+    holding the middle rank is then read value by value.
+    """
+    bounds = raw.agg(F.min("row_seq").alias("lo"), F.max("row_seq").alias("hi")).first()
+    if bounds.lo is None:
+        return None
+    width = max(1.0, float(bounds.hi - bounds.lo + 1) / 4096)
+    keyed = raw.select(F.lit(0).alias("_all"), "row_seq")
+    row = exact_percentiles(keyed, "_all", "row_seq", (0.5,), ("median",), bucket_width=width).first()
+    return row["median"]
+
+
 def upsert_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export in two arriving batches, merging each into the target table.
 
@@ -178,7 +194,7 @@ def upsert_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesops.plans.customer_batches import CustomerTable
 
     raw = _raw(spark, data_dir)
-    median = raw.agg(F.percentile("row_seq", 0.5).alias("m")).first()["m"]
+    median = median_row_seq(raw)
     table = CustomerTable(spark, fresh_dir(spark, "customer_upsert"), AS_OF)
     table.merge_batch(1, raw.where(F.col("row_seq") <= F.lit(median)))
     table.merge_batch(2, raw.where(F.col("row_seq") > F.lit(median)))
