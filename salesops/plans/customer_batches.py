@@ -20,6 +20,11 @@ logged batches' rows minus every displaced ``row_seq``.  A merge stopped
 half-way is invisible, a batch already in the log is skipped, so a restart
 repeats no batch's effect, and each merge costs its batch plus a read of the
 key history, never a rewrite of the table.
+
+``compact`` folds every merged batch into one snapshot (its keys and clean
+rows, written to new folders and listed in a snapshot log); later reads and
+merges start from the latest snapshot plus the batches merged after it, so
+their cost no longer grows with the number of batches.
 """
 
 from __future__ import annotations
@@ -30,11 +35,12 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
 from salesops.operators import customers as ops
 from salesops.sources.schemas import CLEAN_CUSTOMERS, RAW_CUSTOMERS
+from salesops.sources.workspace import new_run_id
 
 _LOG_SCHEMA = StructType(
     [
@@ -48,6 +54,14 @@ _KEY_SCHEMA = StructType(
     [RAW_CUSTOMERS["customer_id"], RAW_CUSTOMERS["email"], StructField("first_row_seq", LongType(), True)]
 )
 _DISPLACED_SCHEMA = StructType([StructField("row_seq", LongType(), True)])
+_SNAPSHOT_SCHEMA = StructType(
+    [
+        StructField("snapshot_id", StringType(), False),
+        StructField("batches", ArrayType(LongType(), False), False),
+        StructField("keys_path", StringType(), False),
+        StructField("target_path", StringType(), False),
+    ]
+)
 
 
 def _same_pair(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -72,19 +86,36 @@ class CustomerTable:
         except AnalysisException:
             return []
 
+    def _snapshot(self):
+        try:
+            snapshots = self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{self.root}/snapshots").collect()
+        except AnalysisException:
+            return None
+        return max(snapshots, key=lambda r: r.snapshot_id, default=None)
+
+    def _state(self):
+        """Latest snapshot (or None), and the merged batches it does not cover."""
+        snapshot = self._snapshot()
+        covered = set(snapshot.batches) if snapshot is not None else set()
+        return snapshot, [r for r in self._merged() if r.batch_id not in covered]
+
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _key_history(self) -> DataFrame:
+        snapshot, pending = self._state()
+        paths = [r.keys_path for r in pending] + ([snapshot.keys_path] if snapshot is not None else [])
+        return self._read(paths, _KEY_SCHEMA)
+
     def merge_batch(self, batch_id: int, lines: DataFrame) -> bool:
         """Merge one batch of raw lines; returns False when it was merged before."""
-        merged = self._merged()
-        if any(r.batch_id == batch_id for r in merged):
+        if any(r.batch_id == batch_id for r in self._merged()):
             return False
         keys = list(ops.DEDUP_KEYS)
         earlier = (
-            self._read([r.keys_path for r in merged], _KEY_SCHEMA)
+            self._key_history()
             .groupBy(*keys)
             .agg(F.min("first_row_seq").alias("_earlier"))
         )
@@ -121,7 +152,25 @@ class CustomerTable:
 
     def read(self) -> DataFrame:
         """The clean table as of the latest merged batch."""
-        merged = self._merged()
-        rows = self._read([r.target_path for r in merged], CLEAN_CUSTOMERS)
-        displaced = self._read([r.displaced_path for r in merged], _DISPLACED_SCHEMA)
+        snapshot, pending = self._state()
+        paths = [r.target_path for r in pending] + ([snapshot.target_path] if snapshot is not None else [])
+        rows = self._read(paths, CLEAN_CUSTOMERS)
+        displaced = self._read([r.displaced_path for r in pending], _DISPLACED_SCHEMA)
         return rows.join(displaced, "row_seq", "left_anti")
+
+    def compact(self) -> bool:
+        """Fold every merged batch into a new snapshot; returns False when there is nothing new."""
+        snapshot, pending = self._state()
+        if not pending:
+            return False
+        snapshot_id = new_run_id()
+        keys_path = f"{self.root}/snapshot_keys/snapshot={snapshot_id}"
+        target_path = f"{self.root}/snapshot_rows/snapshot={snapshot_id}"
+        self._key_history().groupBy(*ops.DEDUP_KEYS).agg(
+            F.min("first_row_seq").alias("first_row_seq")
+        ).write.parquet(keys_path)
+        self.read().write.parquet(target_path)
+        covered = sorted({r.batch_id for r in pending} | (set(snapshot.batches) if snapshot is not None else set()))
+        entry = self.spark.createDataFrame([(snapshot_id, covered, keys_path, target_path)], _SNAPSHOT_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshots")
+        return True

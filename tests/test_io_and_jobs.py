@@ -273,3 +273,17 @@ def test_streaming_event_jobs_match_batch_sql(spark, sf001):
         SELECT traffic_source, CAST(count(*) AS BIGINT) AS purchases,
                CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS revenue
         FROM p GROUP BY 1""")
+
+
+def test_compaction_keeps_the_table_and_later_merges_exact(spark, sf001, scratch):
+    raw = tables.raw_customers(spark, sf001)
+    table = CustomerTable(spark, f"{scratch}/compact", AS_OF)
+    a, b = raw.approxQuantile("row_seq", [0.3, 0.6], 0.0)
+    table.merge_batch(1, raw.where(F.col("row_seq") <= a))
+    table.merge_batch(3, raw.where(F.col("row_seq") > b))
+    before = sorted_rows(table.read().collect())
+    assert table.compact() and not table.compact()
+    assert sorted_rows(table.read().collect()) == before
+    table.merge_batch(2, raw.where((F.col("row_seq") > a) & (F.col("row_seq") <= b)))
+    assert not table.merge_batch(1, raw.where(F.col("row_seq") <= a))
+    assert sorted_rows(table.read().collect()) == sorted_rows(cops.clean_customers(raw, AS_OF).collect())
