@@ -351,19 +351,26 @@ def _source_shares(per_source: DataFrame, by: str) -> DataFrame:
     ).orderBy(F.desc("revenue"), F.asc(by))
 
 
-def approx_funnel_stages(events: DataFrame, stages=STAGES, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct users per stage from HyperLogLog sketches.
-
-    One sketch per stage (``2**lg_config_k`` buckets; relative standard error
-    about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the default) is built by
-    grouping on the event type.  Sketches merge on the map side, so no user
-    list is ever shuffled, and repeated rows cannot change them.  The sketch
-    binaries could equally be stored per day and merged later.
+def stage_day_sketches(events: DataFrame, stages=STAGES, lg_config_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of users per (event day, stage): ``event_day``, ``event_type``, ``sketch``.
+
+    Sketches of the same size merge without loss, so a table of daily
+    sketches, appended once per day, answers distinct-user questions over any
+    range of whole days without reading the events again.
     """
-    per_stage = (
-        events.where(F.col("event_type").isin(list(stages)) & F.col("user_id").isNotNull())
-        .groupBy("event_type")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("_users"))
+    return (
+        events.where(
+            F.col("event_date").isNotNull() & F.col("user_id").isNotNull() & F.col("event_type").isin(list(stages))
+        )
+        .groupBy(F.to_date("event_date").alias("event_day"), "event_type")
+        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+    )
+
+
+def approx_stage_counts(sketches: DataFrame, stages=STAGES) -> DataFrame:
+    """One row of estimated distinct users per stage from (event_type, sketch) rows."""
+    per_stage = sketches.groupBy("event_type").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("_users")
     )
     return per_stage.agg(
         *[
@@ -375,6 +382,35 @@ def approx_funnel_stages(events: DataFrame, stages=STAGES, lg_config_k: int = 14
     )
 
 
+def approx_funnel_stages(
+    events: DataFrame, stages=STAGES, lg_config_k: int = 14, day_sketches: DataFrame | None = None,
+    days: int = 30, anchor: dt.datetime | None = None,
+) -> DataFrame:
+    """Estimated distinct users per stage over the trailing window, from HyperLogLog sketches.
+
+    Relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the
+    default; sketches merge on the map side, so no user list is ever shuffled,
+    and repeated rows cannot change them.  The window's whole days can come
+    from ``day_sketches`` (a stored ``stage_day_sketches`` table), so only the
+    partial first day is read from the events; without it every day is
+    sketched from ``events``.
+    """
+    if anchor is None:
+        anchor = latest_instant(events)
+    if anchor is None:
+        return approx_stage_counts(stage_day_sketches(events.where(F.lit(False)), stages, lg_config_k), stages)
+    start = anchor - dt.timedelta(days=days)
+    first_full_day = start.date() + dt.timedelta(days=1)
+    t = F.col("event_date")
+    partial = events.where((t >= ntz_literal(start)) & (t < ntz_literal(first_full_day)))
+    if day_sketches is None:
+        day_sketches = stage_day_sketches(events.where(t >= ntz_literal(first_full_day)), stages, lg_config_k)
+    else:
+        day_sketches = day_sketches.where(F.col("event_day") >= F.lit(first_full_day.isoformat()).cast("date"))
+    combined = stage_day_sketches(partial, stages, lg_config_k).unionByName(day_sketches)
+    return approx_stage_counts(combined.select("event_type", "sketch"), stages)
+
+
 def monthly_funnel_stages(events: DataFrame, stages=STAGES, user: str = "user_id") -> DataFrame:
     """Distinct users per stage for every calendar month of ``event_date``.
 

@@ -74,8 +74,12 @@ def funnel_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct users per stage (relative standard error about 0.8%)."""
-    return ops.approx_funnel_stages(_window(spark, data_dir))
+    """Sketch-based distinct users per stage over the 30-day window (relative standard error about 0.8%).
+
+    Whole days are sketched per (day, stage) and merged; only the window's
+    partial first day is sketched from the events row by row.
+    """
+    return ops.approx_funnel_stages(tables.user_events(spark, data_dir), days=WINDOW_DAYS)
 
 
 def monthly_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,3 +197,13 @@ def test_overview_row_holds_every_funnel_figure(spark):
     assert {k: overview[k] for k in expected} == expected
     assert overview["payment_to_purchase_users_dropped"] == -2
     assert overview["view_to_cart_drop_off_rate"] == 33.33
+
+
+def test_stored_day_sketches_give_the_same_estimates(spark, sf001):
+    from salesops.sources import tables as t
+
+    events = t.user_events(spark, sf001)
+    direct = fops.approx_funnel_stages(events).first()
+    stored = fops.stage_day_sketches(events)
+    from_table = fops.approx_funnel_stages(events, day_sketches=stored).first()
+    assert direct == from_table
