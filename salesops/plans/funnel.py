@@ -87,6 +87,19 @@ def monthly_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_funnel_stages(tables.user_events(spark, data_dir))
 
 
+def run_stage_day_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write the per-(day, stage) user sketches of the whole event log as a new published run.
+
+    ``ops.approx_funnel_stages(events, day_sketches=spark.read.parquet(path))``
+    then reads only the window's partial first day from the events.
+    """
+    run = start_run(spark, "stage_day_sketches", data_dir, out_dir)
+    path = run.table("sketches")
+    ops.stage_day_sketches(tables.user_events(spark, data_dir)).write.partitionBy("event_day").parquet(path)
+    finish_run(spark, run)
+    return path
+
+
 def run_funnel_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, events: DataFrame | None = None
 ) -> dict[str, str]:

@@ -287,3 +287,13 @@ def test_compaction_keeps_the_table_and_later_merges_exact(spark, sf001, scratch
     table.merge_batch(2, raw.where((F.col("row_seq") > a) & (F.col("row_seq") <= b)))
     assert not table.merge_batch(1, raw.where(F.col("row_seq") <= a))
     assert sorted_rows(table.read().collect()) == sorted_rows(cops.clean_customers(raw, AS_OF).collect())
+
+
+def test_stored_sketch_table_answers_the_window(spark, sf001, scratch):
+    from salesops.operators import funnel as fops
+    from salesops.plans import funnel as fplans
+
+    path = fplans.run_stage_day_sketches(spark, sf001, f"{scratch}/sketches")
+    stored = spark.read.parquet(path)
+    events = tables.user_events(spark, sf001)
+    assert fops.approx_funnel_stages(events, day_sketches=stored).first() == fplans.approx_funnel_stages(spark, sf001).first()
