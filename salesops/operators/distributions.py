@@ -105,6 +105,32 @@ def approx_percentiles(
     return agg.select(key, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def quantile_sketches(
+    df: DataFrame, keys: Sequence[str], cents: str, k: int = 4096
+) -> DataFrame:
+    """One KLL quantile sketch per ``keys`` group over the whole-number column ``cents``.
+
+    Sketches merge without re-reading data, so per-period sketches (for
+    example one per month) can be stored and combined for any range later.
+    With ``k = 4096`` the rank error stays below about 0.1% of the values.
+    """
+    return (
+        df.where(F.col(cents).isNotNull() & F.col(keys[0]).isNotNull())
+        .groupBy(*keys)
+        .agg(F.kll_sketch_agg_bigint(cents, k).alias("sketch"))
+    )
+
+
+def quantiles_from_sketches(
+    sketches: DataFrame, key: str, probs: Sequence[float] = DEFAULT_PROBS, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Per ``key``: merge its sketches and read the quantiles; each is one of the values."""
+    names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in probs]
+    merged = sketches.groupBy(key).agg(F.kll_merge_agg_bigint("sketch").alias("_merged"))
+    q = F.kll_sketch_get_quantile_bigint("_merged", F.array(*[F.lit(float(p)) for p in probs]))
+    return merged.select(key, *[q[i].alias(n) for i, n in enumerate(names)])
+
+
 def group_bounds(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per ``key``: count, min, max and sample standard deviation of ``value`` (as doubles)."""
     v = F.col(value).cast("double")

@@ -15,11 +15,13 @@ from pyspark.storagelevel import StorageLevel
 
 from salesops.operators import sales as ops
 from salesops.operators.distributions import (
-    approx_percentiles,
     exact_percentiles,
     grouped_density,
     grouped_histogram,
+    quantile_sketches,
+    quantiles_from_sketches,
 )
+from salesops.functions.temporal import month_start
 from salesops.operators.reshape import metrics_long
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_table
@@ -143,10 +145,23 @@ def sale_amount_percentiles_by_region(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def amount_month_sketches(sales: DataFrame) -> DataFrame:
+    """KLL sketches of sale amounts (in cents) per (region, month), storable and mergeable."""
+    cents = sales.select(
+        "region", month_start("sale_date").alias("month"), (F.col("amount") * 100).cast("long").alias("_cents")
+    )
+    return quantile_sketches(cents, ["region", "month"], "_cents")
+
+
 def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based P25, P50 and P90 sale amounts per region, rank error 1/10,000."""
-    q = approx_percentiles(_sales(spark, data_dir), "region", "amount", names=("p25", "p50", "p90"))
-    return q.select("region", *[F.col(c).cast(MONEY).alias(c) for c in ("p25", "p50", "p90")])
+    """Sketch-based P25, P50 and P90 sale amounts per region over the whole history.
+
+    Monthly sketches per region are merged, so a stored table of monthly
+    sketches answers the same question without rereading old order lines.
+    Each result is one of the region's amounts, within about 0.1% of rank.
+    """
+    q = quantiles_from_sketches(amount_month_sketches(_sales(spark, data_dir)), "region", names=("p25", "p50", "p90"))
+    return q.select("region", *[(F.col(c) / 100).cast(MONEY).alias(c) for c in ("p25", "p50", "p90")])
 
 
 def sale_amount_histogram_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,3 +207,21 @@ def test_stored_day_sketches_give_the_same_estimates(spark, sf001):
     stored = fops.stage_day_sketches(events)
     from_table = fops.approx_funnel_stages(events, day_sketches=stored).first()
     assert direct == from_table
+
+
+def test_approx_amount_quantiles_stay_within_rank_error(spark, sf001):
+    from salesops.plans import sales as splans
+    from salesops.sources import tables as t
+
+    got = {r.region: r for r in splans.approx_sale_amount_quantiles(spark, sf001).collect()}
+    amounts = {}
+    for r in t.sale_records(spark, sf001).where("region IS NOT NULL AND amount IS NOT NULL").collect():
+        amounts.setdefault(r.region, []).append(r.amount)
+    assert set(got) == set(amounts)
+    for region, values in amounts.items():
+        values.sort()
+        n = len(values)
+        for p, col in ((0.25, "p25"), (0.5, "p50"), (0.9, "p90")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == getattr(got[region], col)]
+            assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+        assert got[region].p25 <= got[region].p50 <= got[region].p90
