@@ -241,8 +241,10 @@ def binned_density(
 ) -> DataFrame:
     """``grouped_density`` computed from a fine histogram, for very large groups.
 
-    Values are first counted in ``grid_bins`` equal-width bins per group; each
-    bin's count then weighs one kernel centred on the bin's middle, evaluated
+    Values are first spread over ``grid_bins`` equal-width bins per group by
+    linear binning (each value splits its weight between the two nearest bin
+    middles, so the error shrinks with the square of the bin width); each
+    bin's weight then scales one kernel centred on the bin's middle, evaluated
     at the grid points within ``reach`` bandwidths of it (farther terms are
     below ``exp(-reach**2 / 2)`` of a peak).  The work per group is at most
     ``grid_bins * points`` instead of ``n * points``; the error stays far
@@ -260,12 +262,20 @@ def binned_density(
         df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
         .select(key, v.alias("_v"))
         .join(_bounds_side(stats.select(key, "_a", "_w"), colocated), key)
+        .select(key, ((F.col("_v") - F.col("_a")) / F.col("_w") - 0.5).alias("_t"))
+        .select(key, F.floor("_t").alias("_j"), (F.col("_t") - F.floor("_t")).alias("_f"))
         .select(
             key,
-            F.least(F.floor((F.col("_v") - F.col("_a")) / F.col("_w")), F.lit(grid_bins - 1)).alias("_bin"),
+            F.inline(
+                F.array(
+                    F.struct(F.col("_j").alias("_bin"), (1 - F.col("_f")).alias("_wt")),
+                    F.struct((F.col("_j") + 1).alias("_bin"), F.col("_f").alias("_wt")),
+                )
+            ),
         )
+        .select(key, F.least(F.greatest("_bin", F.lit(0)), F.lit(grid_bins - 1)).alias("_bin"), "_wt")
         .groupBy(key, "_bin")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_wt").alias("_c"))
     )
     span = F.col("_b") - F.col("_a")
     x = F.col("_a") + (F.col("point") - 1) * span / F.lit(float(points - 1))
