@@ -92,3 +92,63 @@ def test_cleaning_accounts_for_every_line(spark, sf001):
     assert summary.original_records == raw
     assert summary.duplicates_removed == raw - dedup
     assert summary.clean_records == cplans.clean_customers_frame(spark, sf001).count()
+
+
+# Random event logs made up for the test, checked against a plain-Python funnel.
+EVENT_TYPES = ["page_view", "add_to_cart", "checkout_start", "payment_info", "purchase", "search", "checkout_stat"]
+event_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 6)),
+        st.one_of(st.none(), st.integers(0, 45 * 24)),
+        st.sampled_from(EVENT_TYPES),
+        st.sampled_from([None, "email", "ads", "Email"]),
+        st.one_of(st.none(), st.integers(0, 500)),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def _py_funnel(rows):
+    stamps = [t for _u, t, _e, _s, _a in rows if t is not None]
+    if not stamps:
+        return None
+    bound = max(stamps) - 30 * 24
+    window = [r for r in rows if r[1] is not None and r[1] >= bound]
+    stages = EVENT_TYPES[:5]
+    users = [{u for u, _t, e, _s, _a in window if u is not None and e == s} for s in stages]
+    by_source = {}
+    for src in {s for _u, _t, _e, s, _a in window if s is not None}:
+        def n(stage):
+            return len({u for u, _t, e, s, _a in window if u is not None and e == stage and s == src})
+        by_source[src] = (n("page_view"), n("add_to_cart"), n("purchase"))
+    revenue = sum(a for _u, _t, e, _s, a in window if e == "purchase" and a is not None)
+    return [len(x) for x in users], by_source, revenue
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(event_rows)
+def test_funnel_matches_a_plain_python_funnel(spark, rows):
+    import datetime as dt
+    from decimal import Decimal
+
+    from salesops.operators import funnel as fops
+    from salesops.sources.schemas import USER_EVENTS
+
+    start = dt.datetime(2024, 1, 1)
+    data = [
+        (i, u, "s", None if t is None else start + dt.timedelta(hours=t), e, s, "/",
+         None if a is None else Decimal(a), start)
+        for i, (u, t, e, s, a) in enumerate(rows)
+    ]
+    w = fops.trailing_window(spark.createDataFrame(data, USER_EVENTS))
+    expected = _py_funnel(rows)
+    stages = fops.funnel_stages(w).first()
+    by_source = {r.traffic_source: (r.views, r.carts, r.purchases) for r in fops.funnel_by_source(w).collect()}
+    revenue = fops.revenue_funnel(w).first().total_revenue
+    if expected is None:
+        assert list(stages) == [0, 0, 0, 0, 0] and by_source == {} and revenue == 0.0
+    else:
+        assert list(stages) == expected[0]
+        assert by_source == expected[1]
+        assert revenue == float(expected[2])
