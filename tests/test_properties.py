@@ -152,3 +152,57 @@ def test_funnel_matches_a_plain_python_funnel(spark, rows):
         assert list(stages) == expected[0]
         assert by_source == expected[1]
         assert revenue == float(expected[2])
+
+
+# Random order lines made up for the test, checked against plain-Python month rules.
+sale_rows = st.lists(
+    st.tuples(
+        st.integers(0, 430 * 24),
+        st.one_of(st.none(), st.integers(1, 5)),
+        st.one_of(st.none(), st.integers(-50, 900)),
+        st.sampled_from([None, "North", "South"]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def _month_index(d):
+    return d.year * 12 + d.month - 1
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sale_rows)
+def test_period_metrics_match_plain_python(spark, rows):
+    import datetime as dt
+    from decimal import Decimal
+
+    from salesops.operators import sales as sops
+    from salesops.sources.schemas import SALE_RECORDS
+
+    start = dt.datetime(2023, 1, 1)
+    data = [
+        (str(i), start + dt.timedelta(hours=h), c, 1, "rep", reg, None if a is None else Decimal(a), Decimal(1))
+        for i, (h, c, a, reg) in enumerate(rows)
+    ]
+    sales = spark.createDataFrame(data, SALE_RECORDS)
+    latest = _month_index(max(r[1] for r in data))
+    period = {latest: "current", latest - 1: "previous", latest - 12: "last_year"}
+
+    def in_period(name):
+        return [r for r in data if period.get(_month_index(r[1])) == name]
+
+    def revenue(part):
+        return float(sum(r[6] for r in part if r[6] is not None))
+
+    g = sops.growth_metrics(sops.label_periods(sales)).first()
+    cur, prev, ly = in_period("current"), in_period("previous"), in_period("last_year")
+    assert (g.current_revenue, g.previous_month_revenue, g.last_year_revenue) == (revenue(cur), revenue(prev), revenue(ly))
+    assert (g.current_orders, g.previous_orders) == (len(cur), len(prev))
+    assert g.current_customers == len({r[2] for r in cur if r[2] is not None})
+    regions = {r.region: (r.total_revenue, r.previous_revenue) for r in sops.regional_performance(sops.label_periods(sales)).collect()}
+    expected = {}
+    for reg in {r[5] for r in cur if r[5] is not None}:
+        prev_rows = [r for r in prev if r[5] == reg]
+        expected[reg] = (revenue([r for r in cur if r[5] == reg]), revenue(prev_rows) if prev_rows else None)
+    assert regions == expected
