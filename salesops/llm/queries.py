@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm import exact_duplicates, mixing, packing, token_files
+from salesops.llm import exact_duplicates, language_model, mixing, packing, quality, token_files, toxicity, url_filter
+from salesops.llm.labelled import fold
 from salesops.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+ALLOWED = ("org/", "com/fr/")
+BLOCKED = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +53,34 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as token files and read back: position, length and checksum of each one's ids."""
     files = token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer_path())
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked by its address."""
+    return url_filter.judge_addresses(_table(spark, data_dir, "pages"), ALLOWED, BLOCKED)
+
+
+def _judged(scored: DataFrame, score: str, least: float) -> DataFrame:
+    return scored.select(
+        "doc_id", (fold("doc_id") == 0).alias("held_out"), F.col(score).alias("score"), (F.col(score) >= least).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document; 1 from a probability of 0.3 up, so that few good texts are lost."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return _judged(quality.score_quality(docs, labels), "quality", 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document; 1 from a probability of a half up."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    return _judged(toxicity.score_toxicity(docs, labels), "toxicity", 0.5)
+
+
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, under the language model and under word frequencies alone."""
+    held_out = fold("doc_id") == 1
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out, F.col("lang"))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
+    return scored.select("doc_id", held_out.alias("held_out"), *columns)
