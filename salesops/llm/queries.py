@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm import exact_duplicates, language_model, mixing, packing, quality, token_files, toxicity, url_filter
+from salesops.llm import exact_duplicates, language_model, mixing, near_duplicates, packing, quality, token_files, toxicity, url_filter
 from salesops.llm.labelled import fold
 from salesops.sources.tables import table_path
 
@@ -84,3 +84,8 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out, F.col("lang"))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     return scored.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
