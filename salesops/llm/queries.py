@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm import exact_duplicates, language_model, mixing, near_duplicates, packing, quality, token_files, toxicity, url_filter
+from salesops.llm import exact_duplicates, language_model, mixing, near_duplicates, packing, quality, similar_vectors, token_files, toxicity, url_filter
 from salesops.llm.labelled import fold
 from salesops.sources.tables import table_path
 
@@ -89,3 +89,8 @@ def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def similar_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group and whether it stays."""
+    return similar_vectors.similar_vectors(_table(spark, data_dir, "embeddings"))
