@@ -18,7 +18,10 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 # Registration dates must be exactly a day or a day with a time of day.
-ISO_DAY_OR_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_DAY_OR_SECOND = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+
+# Event and sale times need a full date; a time of day may have up to six decimals.
+FULL_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def ntz_literal(value) -> Column:
@@ -50,9 +53,12 @@ def parse_iso_lenient(x) -> Column:
 
 
 def parse_timestamp_strict(x, name: str = "timestamp") -> Column:
-    """Text to a zone-free timestamp; unreadable non-null text fails the job."""
+    """Text to a zone-free timestamp; any other non-null text fails the job.
+
+    A year or month alone and a time with a zone offset are unreadable too.
+    """
     c = as_column(x)
-    parsed = c.try_cast("timestamp_ntz")
+    parsed = F.when(c.rlike(FULL_TIMESTAMP), c.try_cast("timestamp_ntz"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unreadable {name}: "), c)),

@@ -408,7 +408,7 @@ def executive_summary(current: DataFrame) -> DataFrame:
         sum_or_zero("amount").alias("_rev"),
         sum_or_zero("cost").alias("_cost"),
         F.count(F.lit(1)).alias("total_orders"),
-        F.avg("amount").alias("_mean"),
+        F.count("amount").alias("_amounts"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count_distinct(F.to_date("sale_date")).alias("_days"),
     )
@@ -419,7 +419,7 @@ def executive_summary(current: DataFrame) -> DataFrame:
         r2(rev - cost).alias("gross_profit"),
         pct(rev - cost, rev).alias("gross_margin_pct"),
         orders.cast("long").alias("total_orders"),
-        r2(F.col("_mean")).alias("avg_order_value"),
+        ratio(rev, F.col("_amounts")).alias("avg_order_value"),
         customers.cast("long").alias("total_customers"),
         ratio(rev, customers).alias("customer_lifetime_value"),
         ratio(orders, customers).alias("orders_per_customer"),

@@ -8,11 +8,10 @@ same rows again, and since the current result is the latest change per key,
 a replayed batch is read once: nothing is lost or counted twice, and no
 file is ever rewritten or deleted.
 
-Late events are never dropped: state is kept per key without a watermark on
-event time.  Redelivered events are recognised by ``event_id`` within a
-watermark on arrival time (``received_at``), because a redelivery is an
-exact copy that arrives together with the original; that state stays
-bounded however long the stream runs.
+Late events are never dropped: state is kept per key without a watermark, as
+files may be read in any order and long after they were written.  Redelivered
+purchases are recognised by their ``event_id``, so that state grows with the
+number of distinct purchases.
 """
 
 from __future__ import annotations
@@ -29,12 +28,12 @@ from salesops.operators.funnel import PURCHASE, STAGES
 from salesops.sources.schemas import SALE_RECORDS, USER_EVENTS
 from salesops.sources.workspace import job_dir
 
-# How far apart in arrival time two deliveries of one event may be.
-REDELIVERY_WINDOW = "1 hour"
+# The file source skips files older than this, counted from the newest it has seen.
+MAX_FILE_AGE = "36500d"
 
 # Part of every state folder name: a change to a job's state layout gets a new
 # folder instead of meeting an incompatible checkpoint.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 # Files taken per micro-batch, so a large backlog is worked off in bounded batches.
 FILES_PER_BATCH = 256
@@ -53,8 +52,8 @@ def stream_path(data_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder (or file) read as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
+    """A Parquet folder (or file) read as a stream, oldest files first; no file is too old."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -82,9 +81,8 @@ def source_revenue(events: DataFrame) -> DataFrame:
     """Running purchase count and exact revenue per traffic source, redeliveries ignored."""
     purchases = (
         events.where((F.col("event_type") == PURCHASE) & F.col("traffic_source").isNotNull())
-        .select("event_id", "traffic_source", "amount", F.col("received_at").cast("timestamp").alias("_arrived"))
-        .withWatermark("_arrived", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .select("event_id", "traffic_source", "amount")
+        .dropDuplicates(["event_id"])
     )
     return purchases.groupBy("traffic_source").agg(
         F.count(F.lit(1)).cast("long").alias("purchases"),
