@@ -66,8 +66,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
     Returns doc_id, size (words; a null text has none), source_size, target,
     copies, and moments: a training time from 0 to 1 for each copy.  ``ramps``
     repeat over the sources like the weights: how many times its first weight a
-    source has at the end.  A source's words come as near to its target as one
-    more document allows.  Rows that repeat a ``doc_id`` count as documents of
+    source has at the end.  A source's words miss its target by less than its
+    largest document.  Rows that repeat a ``doc_id`` count as documents of
     their own.  The result doesn't depend on how rows are stored.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
