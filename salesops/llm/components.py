@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     then that component's own, so the rounds grow with the logarithm of the
     longest chain.  Nothing but the number of changes reaches the driver.
     """
-    both = links.select("a", "b").where("a <> b")
+    # Written first, as each link must be there in both directions even if ``links`` varies from run to run.
+    both = staged(links.select("a", "b").where("a <> b"), "given-links")
     both = staged(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
     parts = staged(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "components")
     while True:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,14 +29,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, h
     return staged(sample, f"labelled-{label}")
 
 
-def without_copies(sketches: Iterable[tuple]) -> np.ndarray:
-    """Positions of the items that share no sketch value with an earlier one.
+def without_copies(sketches: list[list[int]]) -> np.ndarray:
+    """Positions of the items that share no sketch value with one before them, in the order of their sketches.
 
     Near copies of one text would otherwise make its words look meaningful.
     """
     seen, kept = set(), []
-    for i, values in enumerate(sketches):
-        keys = {(k, v) for k, v in enumerate(values)}
+    for i in sorted(range(len(sketches)), key=sketches.__getitem__):
+        keys = set(enumerate(sketches[i]))
         if not keys & seen:
             kept.append(i)
         seen |= keys

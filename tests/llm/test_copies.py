@@ -99,3 +99,11 @@ def test_empty_tables(spark, no_docs):
     assert exact_duplicates.mark_exact_duplicates(no_docs).count() == 0
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
     assert similar_vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_components_of_links_that_change_when_read_again(spark):
+    """Links whose direction is drawn anew each time still join their ends."""
+    links = spark.range(1, 300).select(F.struct(F.lit(0).cast("long").alias("x"), F.col("id").alias("y")).alias("p"), F.rand().alias("r"))
+    links = links.select(F.when(F.col("r") < 0.5, F.col("p.x")).otherwise(F.col("p.y")).alias("a"), F.when(F.col("r") < 0.5, F.col("p.y")).otherwise(F.col("p.x")).alias("b"))
+    found = connected_components(links).collect()
+    assert len(found) == 300 and {r.component for r in found} == {0}
