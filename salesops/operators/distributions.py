@@ -3,7 +3,7 @@
 None of these gathers a group's values into one list.  Exact percentiles
 narrow the wanted ranks down to a few whole-number buckets with a running
 count over per-bucket counts, then count distinct values only inside those
-buckets.  Histograms and densities join each value with
+buckets.  Histograms and densities count equal values first, join each with
 its group's bounds (one small row per group) and aggregate partial counts or
 kernel sums, so a group holding a third of all rows is spread over every
 task that holds its rows.
@@ -152,6 +152,30 @@ def _bounds_side(stats: DataFrame, colocated: bool) -> DataFrame:
     return stats.hint("shuffle_hash") if colocated else stats
 
 
+def _weighted_values(df: DataFrame, key: str, value: str, colocated: bool) -> DataFrame:
+    """The values of each group as doubles ``_v`` with their counts ``_c``.
+
+    Equal values are counted first, so that a large group shuffles its
+    distinct values instead of its rows.  Colocated rows need no shuffle and
+    pass as they are.
+    """
+    values = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_v"))
+    if colocated:
+        return values.withColumn("_c", F.lit(1).cast("long"))
+    return values.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _on_every_step(sums: DataFrame, keys: list[str], step: str, total: str, steps: int) -> DataFrame:
+    """A row for each ``step`` from 1 to ``steps`` of each group, with ``total`` NULL where ``sums`` has none.
+
+    The steps a group has, at most ``steps``, are gathered in a map and laid
+    out from it, so the full grid is joined with nothing.
+    """
+    known = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(step, total))).alias("_known"))
+    laid_out = known.select(*keys, "_known", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias(step))
+    return laid_out.select(*keys, step, F.col("_known")[F.col(step)].alias(total))
+
+
 def grouped_histogram(
     df: DataFrame, key: str, value: str, bins: int = 40, colocated: bool = False
 ) -> DataFrame:
@@ -162,37 +186,26 @@ def grouped_histogram(
     value +/- 0.5.  Frequencies sum to the group's value count.  Pass
     ``colocated=True`` when ``df`` is already hash-partitioned by ``key``.
     """
-    bounds = group_bounds(df, key, value)
     constant = F.col("_a") == F.col("_b")
-    edges = bounds.select(
+    edges = group_bounds(df, key, value).select(
         key,
         F.when(constant, F.col("_a") - 0.5).otherwise(F.col("_a")).alias("_lo"),
         F.when(constant, F.col("_b") + 0.5).otherwise(F.col("_b")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    v = F.col(value).cast("double")
+    ).select(key, "_lo", ((F.col("_hi") - F.col("_lo")) / F.lit(float(bins))).alias("_w"))
+    position = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1
     binned = (
-        df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .select(key, v.alias("_v"))
+        _weighted_values(df, key, value, colocated)
         .join(_bounds_side(edges, colocated), key)
-        .select(
-            key,
-            F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))
-            .cast("int")
-            .alias("bin"),
-        )
-        .groupBy(key, "bin")
-        .agg(F.count(F.lit(1)).alias("frequency"))
+        .select(key, "_lo", "_w", F.least(position, F.lit(bins)).cast("int").alias("bin"), "_c")
+        .groupBy(key, "_lo", "_w", "bin")
+        .agg(F.sum("_c").alias("frequency"))
     )
-    grid = edges.select(key, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (
-        grid.join(binned, [key, "bin"], "left")
-        .select(
-            key,
-            F.col("bin").cast("int"),
-            (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_start"),
-            (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_end"),
-            F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
-        )
+    return _on_every_step(binned, [key, "_lo", "_w"], "bin", "frequency", bins).select(
+        key,
+        "bin",
+        (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_start"),
+        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_end"),
+        F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
     )
 
 
@@ -204,9 +217,9 @@ def grouped_density(
     Bandwidth is Scott's rule, ``h = s * n ** (-1/5)``.  Rows ``point``,
     ``x``, ``density`` and ``scaled_count = density * n * (max - min) / bins``
     (the curve drawn over a ``bins``-bin histogram).  Groups with fewer than
-    two values or no spread give no rows.  Every value meets every grid point
-    of its group: the kernel terms are summed with partial aggregation, so the
-    work spreads over all tasks holding the group's rows.
+    two values or no spread give no rows.  Every distinct value meets every
+    grid point of its group, weighed by how often it occurs: the kernel terms
+    are summed with partial aggregation, so the work spreads over many tasks.
     """
     stats = (
         group_bounds(df, key, value)
@@ -214,13 +227,11 @@ def grouped_density(
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     )
     x = F.col("_a") + (F.col("point") - 1) * (F.col("_b") - F.col("_a")) / F.lit(float(points - 1))
-    v = F.col(value).cast("double")
     terms = (
-        df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .select(key, v.alias("_v"))
+        _weighted_values(df, key, value, colocated=False)
         .join(stats.select(key, "_a", "_b", "_h"), key)
-        .select(key, "_v", "_a", "_b", "_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-        .select(key, "point", F.exp(-F.pow((x - F.col("_v")) / F.col("_h"), 2) / 2).alias("_k"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+        .select(key, "point", (F.col("_c") * F.exp(-F.pow((x - F.col("_v")) / F.col("_h"), 2) / 2)).alias("_k"))
         .groupBy(key, "point")
         .agg(F.sum("_k").alias("_ksum"))
     )
@@ -255,17 +266,14 @@ def binned_density(
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
         .withColumn("_w", (F.col("_b") - F.col("_a")) / F.lit(float(grid_bins)))
     )
-    v = F.col(value).cast("double")
+    carried = [key, "_a", "_b", "_n", "_h", "_w"]
+    position = F.floor((F.col("_v") - F.col("_a")) / F.col("_w"))
     fine = (
-        df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .select(key, v.alias("_v"))
-        .join(_bounds_side(stats.select(key, "_a", "_w"), colocated), key)
-        .select(
-            key,
-            F.least(F.floor((F.col("_v") - F.col("_a")) / F.col("_w")), F.lit(grid_bins - 1)).alias("_bin"),
-        )
-        .groupBy(key, "_bin")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        _weighted_values(df, key, value, colocated)
+        .join(_bounds_side(stats.select(*carried), colocated), key)
+        .select(*carried, F.least(position, F.lit(grid_bins - 1)).alias("_bin"), "_c")
+        .groupBy(*carried, "_bin")
+        .agg(F.sum("_c").alias("_c"))
     )
     span = F.col("_b") - F.col("_a")
     x = F.col("_a") + (F.col("point") - 1) * span / F.lit(float(points - 1))
@@ -278,18 +286,16 @@ def binned_density(
     last = F.least(F.floor(grid_index(centre + F.col("_h") * reach)), F.lit(points)).cast("int")
     near = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     terms = (
-        fine.join(stats.select(key, "_a", "_b", "_w", "_h"), key)
-        .select("*", F.explode(near).alias("point"))
-        .select(key, "point", (F.col("_c") * F.exp(-F.pow((x - centre) / F.col("_h"), 2) / 2)).alias("_k"))
-        .groupBy(key, "point")
+        fine.select("*", F.explode(near).alias("point"))
+        .select(*carried, "point", (F.col("_c") * F.exp(-F.pow((x - centre) / F.col("_h"), 2) / 2)).alias("_k"))
+        .groupBy(*carried, "point")
         .agg(F.sum("_k").alias("_ksum"))
     )
-    grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     density = F.coalesce(F.col("_ksum"), F.lit(0.0)) / norm
-    return grid.join(terms, [key, "point"], "left").select(
+    return _on_every_step(terms, carried, "point", "_ksum", points).select(
         key,
-        F.col("point").cast("int"),
+        "point",
         x.alias("x"),
         density.alias("density"),
         (density * F.col("_n") * span / F.lit(float(bins))).alias("scaled_count"),

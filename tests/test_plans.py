@@ -54,3 +54,16 @@ def test_no_python_in_any_report_plan(spark, sf001):
 def test_deduplication_combines_before_the_shuffle(spark, sf001):
     text = plan_text(cplans.dedup_customers(spark, sf001))
     assert re.search(r"partial_min\(struct", text)
+
+
+def test_simulation_charts_broadcast_nothing(spark, sf001):
+    draws = pops.uplift_draws(tables.hotel_prospects(spark, sf001), partitions=8)
+    for chart in (pops.simulation_histogram, pops.simulation_density):
+        text = plan_text(chart(draws))
+        assert "Broadcast" not in text and "SortMergeJoin" not in text
+
+
+def test_metrics_history_expands_sums_rather_than_lines(spark, sf001):
+    text = plan_text(splans.monthly_core_metrics_history(spark, sf001)).split("\n\n")[0]
+    below = text[text.index("Expand"):]
+    assert "HashAggregate" in below and "Exchange" in below

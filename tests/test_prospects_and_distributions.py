@@ -42,14 +42,14 @@ def test_baseline_revenue(spark):
 
 
 def test_uplift_draws_laws(spark):
-    n = 2000
+    n = 10_000
     draws = pops.uplift_draws(_prospects(spark), n=n).toPandas()
     assert sorted(draws.prospect_id.unique()) == [1, 2, 3, 5]
     assert (draws.groupby("prospect_id").draw.count() == n).all()
     for col, ceiling in zip(("visibility_uplift", "rating_uplift", "response_uplift"), CEILINGS):
         assert draws[col].between(0, ceiling).all()
         means = draws.groupby("prospect_id")[col].mean()
-        assert (abs(means - ceiling / 2) <= 0.03 * ceiling / 2 * 3).all()
+        assert (abs(means - ceiling / 2) <= 0.03 * ceiling / 2).all()
     base = pops.baseline_revenue(_prospects(spark)).toPandas().set_index("prospect_id")
     joined = draws.join(base[["rooms", "adr", "occupancy"]], on="prospect_id")
     factor = (1 + joined.visibility_uplift) * (1 + joined.rating_uplift) * (1 + joined.response_uplift)
@@ -175,3 +175,20 @@ def test_binned_density_is_close_to_exact(spark):
     _x, _dens, scaled = _numpy_density(values)
     mine = got[got.k == "a"].sort_values("point")
     assert np.max(np.abs(mine.scaled_count.to_numpy() - scaled)) <= 0.02 * scaled.max()
+
+
+def test_simulation_charts_match_numpy_on_the_same_draws(spark):
+    draws = pops.uplift_draws(_prospects(spark))
+    revenues = draws.toPandas().groupby("prospect_id").revenue
+    bars = pops.simulation_histogram(draws).toPandas()
+    curve = pops.simulation_density(draws).toPandas()
+    assert set(bars.prospect_id) == {1, 2, 3, 5} and set(curve.prospect_id) == {1, 3, 5}
+    assert (bars.groupby("prospect_id").bin.apply(sorted).map(lambda b: b == list(range(1, 41)))).all()
+    assert bars[(bars.prospect_id == 2) & (bars.frequency > 0)].frequency.tolist() == [10_000]
+    for pid in (1, 3, 5):
+        values = revenues.get_group(pid).to_numpy()
+        mine = bars[bars.prospect_id == pid].sort_values("bin")
+        assert abs(mine.frequency.to_numpy() - np.histogram(values, bins=40)[0]).sum() <= 2
+        x, _density, scaled = _numpy_density(values)
+        mine = curve[curve.prospect_id == pid].sort_values("point")
+        assert np.allclose(mine.x, x) and np.max(np.abs(mine.scaled_count.to_numpy() - scaled)) <= 0.02 * scaled.max()
