@@ -16,6 +16,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesops.functions.numeric import sum_or_zero
 from salesops.functions.temporal import (
     floor_days_between,
     ntz_literal,
@@ -250,11 +251,28 @@ def cleaning_summary(raw: DataFrame, order: str = "row_seq") -> DataFrame:
     groups = raw.groupBy(*DEDUP_KEYS).agg(
         F.count(F.lit(1)).alias("_n"), F.min_by(invalid, F.col(order)).alias("_invalid")
     )
-    totals = groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("original_records"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates_removed"),
-        F.count_if(F.col("_invalid")).cast("long").alias("invalid_removed"),
+    return _summary(
+        groups.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("original_records"),
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates_removed"),
+            F.count_if(F.col("_invalid")).cast("long").alias("invalid_removed"),
+        )
     )
+
+
+def summary_from_firsts(firsts: DataFrame, original_records: int) -> DataFrame:
+    """``cleaning_summary`` from the first line of each key and the number of lines before."""
+    email = lower_full(strip_unicode(F.col("email")))
+    return _summary(
+        firsts.agg(
+            F.lit(original_records).cast("long").alias("original_records"),
+            (F.lit(original_records) - F.count(F.lit(1))).cast("long").alias("duplicates_removed"),
+            F.count_if(~(email_is_valid(email) & age_is_valid())).cast("long").alias("invalid_removed"),
+        )
+    )
+
+
+def _summary(totals: DataFrame) -> DataFrame:
     clean = F.col("original_records") - F.col("duplicates_removed") - F.col("invalid_removed")
     return totals.select(
         "original_records",
@@ -272,7 +290,11 @@ def quarantine_invalid(raw: DataFrame) -> DataFrame:
     stripped and lower-cased.  With the clean table these lines account for
     every deduplicated line exactly once.
     """
-    kept = dedup_keep_first(raw.select("row_seq", *DEDUP_KEYS, "age"))
+    return quarantine_from_firsts(dedup_keep_first(raw.select("row_seq", *DEDUP_KEYS, "age")))
+
+
+def quarantine_from_firsts(firsts: DataFrame) -> DataFrame:
+    """``quarantine_invalid`` of lines already reduced to the first of each key."""
     email = lower_full(strip_unicode(F.col("email")))
     bad_email, bad_age = ~email_is_valid(email), ~age_is_valid()
     reason = (
@@ -280,11 +302,41 @@ def quarantine_invalid(raw: DataFrame) -> DataFrame:
         .when(bad_email, F.lit("email"))
         .when(bad_age, F.lit("age"))
     )
-    return kept.select(
+    return firsts.select(
         "row_seq", "customer_id", email.alias("email"), "age", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
 
 
+def purchase_history(clean: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per known customer of ``clean``: who it is and what it bought.
+
+    The texts come from the customer's first clean line.  Sales are summed per
+    customer before the join, so several clean lines count each sale once and
+    a busy customer is one row by then.  Customers without sales stay, with 0
+    orders, revenue and profit and no dates.
+    """
+    texts = ["full_name", "email", "city", "data_quality_flag"]
+    first = F.min(F.struct("row_seq", *texts)).alias("_first")
+    customers = clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(first)
+    bought = sales.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        sum_or_zero("amount").alias("revenue"),
+        sum_or_zero("cost").alias("_cost"),
+        F.to_date(F.min("sale_date")).alias("first_sale_date"),
+        F.to_date(F.max("sale_date")).alias("last_sale_date"),
+    )
+    revenue, cost = F.coalesce("revenue", F.lit(0)), F.coalesce("_cost", F.lit(0))
+    return customers.join(bought, "customer_id", "left").select(
+        "customer_id",
+        *[F.col(f"_first.{c}").alias(c) for c in texts],
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        revenue.cast("decimal(18,2)").alias("revenue"),
+        (revenue - cost).cast("decimal(18,2)").alias("gross_profit"),
+        "first_sale_date",
+        "last_sale_date",
+    )
+
+
 def preview(df: DataFrame, n: int = 12, order: str = "row_seq", columns=None) -> DataFrame:
     """The first ``n`` rows by ``order``, optionally fewer columns."""
     top = df.orderBy(F.asc(order)).limit(n)

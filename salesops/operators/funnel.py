@@ -320,6 +320,25 @@ def funnel_by_source(events: DataFrame, by: str = "traffic_source", user: str =
     return _source_rates(counts, by)
 
 
+def credit_session_source(window: DataFrame, events: DataFrame) -> DataFrame:
+    """What happened in ``window``, each session under the source of its first event in ``events``.
+
+    Rows (user_id, event_type, traffic_source), repeats left out.  The first
+    event is the earliest by ``event_date``, then by ``event_id``, whatever its
+    type.  Events without a session and sessions whose first event has no
+    source are left out.
+    """
+    first = F.min(F.struct("event_date", "event_id", "traffic_source"))["traffic_source"]
+    sessions = (
+        events.where(F.col("session_id").isNotNull() & F.col("event_date").isNotNull())
+        .groupBy("session_id")
+        .agg(first.alias("traffic_source"))
+        .where(F.col("traffic_source").isNotNull())
+    )
+    happened = window.select("session_id", "user_id", "event_type").distinct()
+    return happened.join(sessions, "session_id").drop("session_id")
+
+
 def _source_rates(counts: DataFrame, by: str) -> DataFrame:
     v, c, p = F.col("views"), F.col("carts"), F.col("purchases")
     return counts.select(

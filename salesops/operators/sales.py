@@ -139,9 +139,16 @@ def core_metrics(current: DataFrame) -> DataFrame:
 
 
 def monthly_core_metrics_history(sales: DataFrame) -> DataFrame:
-    """The core KPIs of every calendar month with a sale, one row per month."""
-    agg = sales.groupBy(month_start("sale_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    """The core KPIs of every calendar month with a sale, one row per month.
+
+    Order lines are first summed per month, customer and rep, so the distinct
+    counts work on those sums and not on every line.
+    """
+    summed = sales.groupBy(month_start("sale_date").alias("month"), "customer_id", "sales_rep").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("amount"), F.sum("cost").alias("cost")
+    )
+    agg = summed.groupBy("month").agg(
+        F.sum("_orders").alias("total_orders"),
         sum_or_zero("amount").alias("_revenue"),
         sum_or_zero("cost").alias("_cost"),
         F.count_distinct("customer_id").alias("unique_customers"),

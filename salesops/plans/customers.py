@@ -17,9 +17,9 @@ from salesops.operators import customers as ops
 from salesops.operators.distributions import exact_percentiles
 from salesops.plans.customer_batches import CustomerTable
 from salesops.sources import tables
-from salesops.sources.csv import read_csv_export, write_csv_table
-from salesops.sources.schemas import CLEAN_CUSTOMERS
-from salesops.sources.workspace import finish_run, fresh_dir, start_run
+from salesops.sources.csv import read_csv_export, read_csv_table, write_csv_table
+from salesops.sources.schemas import CLEAN_CUSTOMERS, RAW_CUSTOMERS
+from salesops.sources.workspace import Run, finish_run, fresh_dir, start_run
 
 # Reference instant for account ages, fixed so that reruns agree.
 AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -113,31 +113,38 @@ def clean_customers_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.preview(clean_customers_frame(spark, data_dir), PREVIEW_ROWS)
 
 
+def _write_clean_and_quarantine(spark: SparkSession, raw: DataFrame, run: Run, as_of: dt.datetime) -> dict[str, str]:
+    """Deduplicate once into a table of its own, and split that into clean and invalid lines."""
+    paths = {"firsts": run.table("first_lines"), "clean": run.table("clean_customers"), "quarantine": run.table("quarantine")}
+    ops.dedup_keep_first(raw).write.parquet(paths["firsts"])
+    firsts = spark.read.schema(RAW_CUSTOMERS).parquet(paths["firsts"])
+    ops.clean_customers_from_firsts(firsts, as_of).write.parquet(paths["clean"])
+    ops.quarantine_from_firsts(firsts).write.parquet(paths["quarantine"])
+    return paths
+
+
 def run_customer_cleaning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.datetime = AS_OF,
+    raw: DataFrame | None = None,
 ) -> dict[str, str]:
     """The whole cleaning run: audit, clean table, quarantine, summary and CSV export.
 
-    Reads the raw export with its declared schema, writes the audit before
-    cleaning, then the clean table, the quarantined lines beside it, the run
-    summary and the CRM export, all in a new run folder under ``out_dir``
-    (default: the job's shared folder).  The run is published, and replaces
+    Reads the raw export of ``data_dir``, or takes it as ``raw`` (read from CSV,
+    say).  Writes the audit before cleaning, then the first line of each key,
+    from it the clean table, the quarantined lines and the run summary, and
+    last the CRM export, all in a new run folder under ``out_dir`` (default:
+    the job's shared folder).  The run is published, and replaces
     the previous run as the current output, only once every table is
     complete.  Returns the output locations.
     """
     run = start_run(spark, "customer_cleaning", data_dir, out_dir)
-    raw = _raw(spark, data_dir)
-    paths = {
-        "audit": run.table("audit"),
-        "clean": run.table("clean_customers"),
-        "quarantine": run.table("quarantine"),
-        "summary": run.table("summary"),
-        "export": run.table("clean_customers_csv"),
-    }
+    raw = _raw(spark, data_dir) if raw is None else raw
+    paths = {name: run.table(table) for name, table in (("audit", "audit"), ("summary", "summary"), ("export", "clean_customers_csv"))}
     ops.quality_audit(raw).write.parquet(paths["audit"])
-    ops.clean_customers(raw, as_of).write.parquet(paths["clean"])
-    ops.quarantine_invalid(raw).write.parquet(paths["quarantine"])
-    ops.cleaning_summary(raw).write.parquet(paths["summary"])
+    original_records = spark.read.parquet(paths["audit"]).first()["total_record"]
+    paths |= _write_clean_and_quarantine(spark, raw, run, as_of)
+    firsts = spark.read.schema(RAW_CUSTOMERS).parquet(paths["firsts"])
+    ops.summary_from_firsts(firsts, original_records).write.parquet(paths["summary"])
     clean = spark.read.schema(CLEAN_CUSTOMERS).parquet(paths["clean"])
     write_csv_table(clean, paths["export"])
     finish_run(spark, run)
@@ -151,11 +158,28 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job and return the invalid lines it set aside beside the clean table."""
-    paths = run_customer_cleaning(spark, data_dir)
+    """Write the clean table and, beside it, the invalid lines; return the invalid lines."""
+    run = start_run(spark, "customer_quarantine", data_dir)
+    paths = _write_clean_and_quarantine(spark, _raw(spark, data_dir), run, AS_OF)
+    finish_run(spark, run)
     return spark.read.parquet(paths["quarantine"])
 
 
+def clean_customers_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Run the cleaning job on a headed CSV export and return the clean table it wrote.
+
+    ``row_seq`` is the position of each line in the export.
+    """
+    raw = read_csv_table(spark, csv_path, RAW_CUSTOMERS, row_seq="row_seq")
+    paths = run_customer_cleaning(spark, csv_path, raw=raw)
+    return spark.read.schema(CLEAN_CUSTOMERS).parquet(paths["clean"])
+
+
+def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean customer with orders, lifetime revenue and profit, first and last purchase."""
+    return ops.purchase_history(clean_customers_frame(spark, data_dir), tables.sale_records(spark, data_dir))
+
+
 def export_clean_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean table as a headed CSV folder (no row key) and read it back.
 
@@ -302,3 +326,19 @@ SELECT row_seq, customer_id, email, age,
          AS reason
 FROM f WHERE bad_email OR bad_age
 """
+
+_CLEAN_FIRSTS_SQL = """
+SELECT customer_id, row_seq
+FROM (SELECT * FROM raw_customers QUALIFY row_number() OVER (PARTITION BY customer_id, email ORDER BY row_seq) = 1)
+WHERE contains(email, '@') AND age BETWEEN 0 AND 120 AND customer_id IS NOT NULL
+"""
+
+# The figures of the purchase history, without the customers' texts.
+CUSTOMER_PURCHASE_FIGURES_SQL = f"""
+SELECT c.customer_id, count(s.customer_id) AS orders,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(amount), 0) - coalesce(sum(cost), 0) AS DECIMAL(18,2)) AS gross_profit,
+       CAST(min(sale_date) AS DATE) AS first_sale_date, CAST(max(sale_date) AS DATE) AS last_sale_date
+FROM (SELECT DISTINCT customer_id FROM ({_CLEAN_FIRSTS_SQL})) c LEFT JOIN sale_records s USING (customer_id)
+GROUP BY c.customer_id
+"""

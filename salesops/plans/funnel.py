@@ -43,6 +43,12 @@ def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.funnel_by_source(_window(spark, data_dir))
 
 
+def funnel_by_session_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, purchases and rates per source, each session under the source that started it."""
+    credited = ops.credit_session_source(_window(spark, data_dir), tables.user_events(spark, data_dir))
+    return ops.funnel_by_source(credited)
+
+
 def user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first view, cart and purchase times and the minutes between."""
     return ops.user_journeys(_window(spark, data_dir))
@@ -298,3 +304,23 @@ WITH m AS (
   GROUP BY 1)
 SELECT *, {_rate_sql('stage5_purchase', 'stage1_views')} AS overall_conversion_rate FROM m
 """
+
+FUNNEL_BY_SESSION_SOURCE_SQL = """
+WITH s AS (
+  SELECT session_id, traffic_source FROM user_events
+  WHERE session_id IS NOT NULL AND event_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_date, event_id) = 1),
+w AS (
+  SELECT s.traffic_source, e.user_id, e.event_type FROM user_events e JOIN s USING (session_id)
+  WHERE s.traffic_source IS NOT NULL
+    AND e.event_date >= (SELECT max(event_date) FROM user_events) - INTERVAL 30 DAY),
+c AS (
+  SELECT traffic_source, count(DISTINCT user_id) FILTER (WHERE event_type = 'page_view') AS views,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM w GROUP BY traffic_source)
+SELECT *, round_even(carts / nullif(views, 0) * 100, 2) AS cart_conversion_rate,
+       round_even(purchases / nullif(views, 0) * 100, 2) AS purchase_conversion_rate,
+       round_even(purchases / nullif(carts, 0) * 100, 2) AS cart_to_purchase_rate
+FROM c
+"""

@@ -184,16 +184,21 @@ def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.region_category_revenue(_current(spark, data_dir), tables.products(spark, data_dir))
 
 
-def run_sales_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
+def run_sales_dashboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    sales: DataFrame | None = None, catalog: DataFrame | None = None,
+) -> dict[str, str]:
     """The monthly report: breakdown tables written, plus the 30-metric KPI table.
 
-    Reads the three compared months once, then writes from them the regional
+    Order lines and products come from ``data_dir`` unless given (read from
+    CSV, say).  Reads the three compared months once, then writes from them the regional
     table, the top-10 leaderboard, the category table, the daily trend and the
     KPI table (core, growth and summary metrics, each name prefixed by its
     source).
     """
     run = start_run(spark, "sales_dashboard", data_dir, out_dir)
-    sales, catalog = _sales(spark, data_dir), tables.products(spark, data_dir)
+    sales = _sales(spark, data_dir) if sales is None else sales
+    catalog = tables.products(spark, data_dir) if catalog is None else catalog
     paths = {
         "regions": run.table("regional_performance"),
         "leaderboard": run.table("top_reps"),
@@ -228,6 +233,38 @@ def sales_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"])
 
 
+def dashboard_figures(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Every figure of a written dashboard in one table: section, item, metric, value.
+
+    Sections ``core``, ``growth`` and ``summary`` hold the KPIs, with an empty
+    item; ``region``, ``rep``, ``category`` and ``day`` hold the breakdowns.
+    """
+    name = F.col("metric")
+    figures = spark.read.parquet(paths["metrics"]).select(
+        F.substring_index(name, "_", 1).alias("section"), F.lit("").alias("item"),
+        F.regexp_replace(name, "^[a-z]+_", "").alias("metric"), "value",
+    )
+    breakdowns = (
+        ("region", "regions", "region"), ("rep", "leaderboard", "sales_rep"),
+        ("category", "categories", "category"), ("day", "daily", "sale_date"),
+    )
+    for section, table, item in breakdowns:
+        rows = spark.read.parquet(paths[table])
+        metrics = [c for c in rows.columns if c != item]
+        wide = rows.select(
+            F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
+            *[F.col(m).cast("double").alias(m) for m in metrics],
+        )
+        figures = figures.unionByName(wide.unpivot(["section", "item"], metrics, "metric", "value"))
+    return figures
+
+
+def sales_dashboard_from_csv(spark: SparkSession, sales_path: str, products_path: str) -> DataFrame:
+    """Run the monthly report on headed CSV files and return all its figures."""
+    sales, catalog = read_sales_csv(spark, sales_path, products_path)
+    return dashboard_figures(spark, run_sales_dashboard(spark, sales_path, sales=sales, catalog=catalog))
+
+
 def write_monthly_rep_summary(spark: SparkSession, sales: DataFrame, root: str) -> str:
     """Add one run of per-(month, rep) results to the month-partitioned table at ``root``.
 

@@ -297,3 +297,12 @@ def test_stored_sketch_table_answers_the_window(spark, sf001, scratch):
     stored = spark.read.parquet(path)
     events = tables.user_events(spark, sf001)
     assert fops.approx_funnel_stages(events, day_sketches=stored).first() == fplans.approx_funnel_stages(spark, sf001).first()
+
+
+def test_cleaning_job_deduplicates_once_and_sums_up_its_tables(spark, odd_dir, scratch):
+    paths = cplans.run_customer_cleaning(spark, odd_dir, f"{scratch}/clean_once")
+    summary = spark.read.parquet(paths["summary"]).first()
+    assert summary == cplans.cleaning_summary(spark, odd_dir).first()
+    counts = {name: spark.read.parquet(paths[name]).count() for name in ("firsts", "clean", "quarantine")}
+    assert counts["firsts"] == counts["clean"] + counts["quarantine"]
+    assert summary.clean_records == counts["clean"] and summary.invalid_removed == counts["quarantine"]

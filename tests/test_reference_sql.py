@@ -27,6 +27,7 @@ CASES = {
     "funnel_conversion": (funnel.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL),
     "funnel_drop_off": (funnel.funnel_drop_off, funnel.FUNNEL_DROP_OFF_SQL),
     "funnel_by_source": (funnel.funnel_by_source, funnel.FUNNEL_BY_SOURCE_SQL),
+    "funnel_by_session_source": (funnel.funnel_by_session_source, funnel.FUNNEL_BY_SESSION_SOURCE_SQL),
     "user_journeys": (funnel.user_journeys, funnel.USER_JOURNEYS_SQL),
     "time_to_conversion": (funnel.time_to_conversion, funnel.TIME_TO_CONVERSION_SQL),
     "revenue_funnel": (funnel.revenue_funnel, funnel.REVENUE_FUNNEL_SQL),
@@ -76,3 +77,10 @@ def test_float_sums_match_reference_sql(spark, test_data_dir, sample, name):
     query, sql = LOOSE[name]
     data_dir = f"{test_data_dir}/{sample}"
     assert_matches_sql(query(spark, data_dir), data_dir, sql, rel=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_purchase_history_figures_match_reference_sql(spark, test_data_dir, sample):
+    data_dir = f"{test_data_dir}/{sample}"
+    history = customers.customer_purchase_history(spark, data_dir).drop("full_name", "email", "city", "data_quality_flag")
+    assert_matches_sql(history, data_dir, customers.CUSTOMER_PURCHASE_FIGURES_SQL)
