@@ -114,12 +114,14 @@ class CustomerTable:
         if any(r.batch_id == batch_id for r in self._merged()):
             return False
         keys = list(ops.DEDUP_KEYS)
+        batch_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("first_row_seq"))
+        # Only the batch's own pairs matter, so a small batch filters the history where it lies.
+        history = self._key_history()
         earlier = (
-            self._key_history()
+            history.join(batch_first, _same_pair(history, batch_first, keys), "left_semi")
             .groupBy(*keys)
             .agg(F.min("first_row_seq").alias("_earlier"))
         )
-        batch_first = lines.groupBy(*keys).agg(F.min("row_seq").alias("first_row_seq"))
         # One row per pair of this batch, beside its earlier first line if any;
         # kept while the batch's three tables are written from it.
         compared = (
