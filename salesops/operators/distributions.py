@@ -122,13 +122,14 @@ def quantile_sketches(
 
 
 def quantiles_from_sketches(
-    sketches: DataFrame, key: str, probs: Sequence[float] = DEFAULT_PROBS, names: Sequence[str] | None = None
+    sketches: DataFrame, key: str | list[str], probs: Sequence[float] = DEFAULT_PROBS, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Per ``key``: merge its sketches and read the quantiles; each is one of the values."""
+    """Per ``key`` (one column or more): merge its sketches and read the quantiles; each is one of the values."""
+    keys = [key] if isinstance(key, str) else key
     names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in probs]
-    merged = sketches.groupBy(key).agg(F.kll_merge_agg_bigint("sketch").alias("_merged"))
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_bigint("sketch").alias("_merged"))
     q = F.kll_sketch_get_quantile_bigint("_merged", F.array(*[F.lit(float(p)) for p in probs]))
-    return merged.select(key, *[q[i].alias(n) for i, n in enumerate(names)])
+    return merged.select(*keys, *[q[i].alias(n) for i, n in enumerate(names)])
 
 
 def group_bounds(df: DataFrame, key: str, value: str) -> DataFrame:

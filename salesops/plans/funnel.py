@@ -8,13 +8,15 @@ literal filter in the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesops.operators import funnel as ops
 from salesops.operators.reshape import metrics_long
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_table
+from salesops.sources.periods import read_periods, write_periods
 from salesops.sources.schemas import USER_EVENTS
-from salesops.sources.workspace import finish_run, start_run
+from salesops.sources.workspace import finish_run, job_dir, start_run
 
 WINDOW_DAYS = 30
 
@@ -93,6 +95,24 @@ def monthly_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_funnel_stages(tables.user_events(spark, data_dir))
 
 
+def stored_stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a user sketch per day and funnel stage; from the stored ones, users of each day and its 30 days.
+
+    The 30 days end with the day.  A rerun replaces only the days in its input.
+    """
+    root = job_dir(spark, "stage_users_by_day", data_dir)
+    known = tables.user_events(spark, data_dir).where(F.col("event_date").isNotNull() & F.col("user_id").isNotNull())
+    write_periods(ops.stage_day_sketches(known), "event_day", root)
+    stored = read_periods(spark, "event_day", root, "event_day date, event_type string, sketch binary")
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(29))).alias("ahead")
+    later = stored.select("event_day", "event_type", "sketch", ahead)
+    windows = later.groupBy(F.date_add("event_day", F.col("ahead")).alias("event_day"), "event_type").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("users_30_days")
+    )
+    days = stored.select("event_day", "event_type", F.hll_sketch_estimate("sketch").cast("double").alias("day_users"))
+    return days.join(windows, ["event_day", "event_type"])
+
+
 def run_stage_day_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Write the per-(day, stage) user sketches of the whole event log as a new published run.
 

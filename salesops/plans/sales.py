@@ -25,6 +25,7 @@ from salesops.functions.temporal import month_start
 from salesops.operators.reshape import metrics_long
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_table
+from salesops.sources.periods import read_periods, write_periods
 from salesops.sources.schemas import MONEY, PRODUCTS, SALE_RECORDS
 from salesops.sources.workspace import finish_run, job_dir, new_run_id, start_run
 
@@ -153,6 +154,24 @@ def amount_month_sketches(sales: DataFrame) -> DataFrame:
     return quantile_sketches(cents, ["region", "month"], "_cents")
 
 
+def stored_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store an amount sketch per month and region; from the stored ones, percentiles of each month and its year.
+
+    The year is the 12 months ending with the month.  A rerun replaces only
+    the months in its input.
+    """
+    root = job_dir(spark, "amount_month_sketches", data_dir)
+    write_periods(amount_month_sketches(_sales(spark, data_dir)), "month", root)
+    stored = read_periods(spark, "month", root, "region string, month date, sketch binary")
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(11))).alias("ahead")
+    later = stored.select("region", "month", "sketch", ahead).withColumn("month", F.add_months("month", F.col("ahead")))
+    keys, names = ["month", "region"], ("p25", "p50", "p90")
+    months = quantiles_from_sketches(stored, keys, names=names)
+    years = quantiles_from_sketches(later, keys, names=[f"year_{n}" for n in names])
+    both = months.join(years, keys)
+    return both.select(*keys, *[(F.col(c) / 100).cast(MONEY).alias(c) for c in both.columns if c not in keys])
+
+
 def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based P25, P50 and P90 sale amounts per region over the whole history.
 
