@@ -7,7 +7,6 @@ file with unexpected types fails at the scan instead of deep in a report.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -92,8 +91,6 @@ HOTEL_PROSPECTS = _schema(
     ("occupancy", DoubleType()),
 )
 
-MISSING_MASK_TYPE = BooleanType()
-
 TABLE_SCHEMAS = {
     "raw_customers": RAW_CUSTOMERS,
     "user_events": USER_EVENTS,
