@@ -33,9 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="salesops-")
-        spark.conf.set(_ROOT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesops-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
