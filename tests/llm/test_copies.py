@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
+from made_up_text import prose
 from pyspark.sql import functions as F
 
 from salesops.llm import exact_duplicates, near_duplicates, similar_vectors
@@ -56,6 +58,32 @@ def test_near_duplicates(docs, corpus):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(label))
 
 
+def test_near_duplicates_of_another_width_and_similarity(spark):
+    base = prose(77, 300)
+    texts = [base, base + prose(78, 45), [f"new{i}" if i % 60 == 30 else w for i, w in enumerate(base)], base[:150] + prose(79, 150), base[:4], base[:4]]
+    sets = [{tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4))} for t in texts]
+    linked = [(i, j) for i in range(6) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    label = _components(6, linked)
+    assert label == [0, 0, 0, 3, 4, 4]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, width=5, percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), label[i]) for i, s in enumerate(sets)}
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 3, 4]
+
+
+def test_sets_of_lower_similarity_share_a_signature():
+    rng = np.random.default_rng(4)
+    for size in range(5, 400, 3):
+        a = rng.integers(0, 2**63, size).astype(np.uint64)
+        shorter = a[size // 5 :]  # 0.8 of the set
+        both = size // 9  # as many on either side
+        other = np.append(a[both:], rng.integers(0, 2**63, both).astype(np.uint64))
+        for b in (shorter, other):
+            x, y = near_duplicates.signatures([np.unique(a), np.unique(b)], 80)
+            assert len(b) == size and both == 0 or set(x.tolist()) & set(y.tolist()), size
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for size in (9, 10, 19, 20, 57, 200, 1_500):
