@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesops.llm import exact_duplicates, mixing, near_duplicates, queries, toxicity
+from salesops.llm import exact_duplicates, mixing, near_duplicates, packing, queries, toxicity
 from salesops.llm.staging import staged
 from salesops.sources.tables import table_path
 
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token pieces and give each its place in a training sequence."""
-    return queries.pack_documents(docs)
+    """Cut the documents into pieces of token ids and give each its place in a training sequence."""
+    return packing.pack(packing.token_pieces(docs, queries.tokenizer_path()))
 
 
 STAGES = [

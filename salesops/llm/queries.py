@@ -27,12 +27,7 @@ def tokenizer_path() -> str:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens: where each piece goes and its ids' checksum."""
-    return pack_documents(_table(spark, data_dir, "documents"))
-
-
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` packed into sequences of 2,048 tokens, with the pieces' checksums in place of their ids."""
-    pieces = packing.token_pieces(docs, tokenizer_path())
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path())
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 

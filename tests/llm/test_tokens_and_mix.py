@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -48,6 +49,14 @@ def test_packed_sequences_hold_every_id(docs, tokenizer, expected_ids):
     assert sum(len(r.ids) // 4 for r in packing.packed_sequences(packed).collect()) == total
 
 
+def test_pipeline_ends_with_the_ids_of_its_sequences(spark, docs, expected_ids):
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").persist()
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "")
+    total = sum(len(expected_ids[r.doc_id]) for r in mixed.select("doc_id").collect())
+    sequences = packing.packed_sequences(packed).collect()
+    assert sum(len(r.ids) // 4 for r in sequences) == total and max(len(r.ids) // 4 for r in sequences) <= 2_048
+
+
 def test_plan_places_each_rank_once():
     counts = {7: 50, 5: 3, 4: 11, 3: 20, 1: 200, 10: 2}
     seen, used = defaultdict(list), defaultdict(set)
