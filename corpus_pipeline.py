@@ -34,8 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids and give each its place in a training sequence."""
-    return packing.pack(packing.token_pieces(docs, queries.tokenizer_path()))
+    """Cut the documents into pieces of token ids and give each its place in a training sequence, in training order."""
+    pieces = packing.token_pieces(docs, queries.tokenizer_path(), keep=("doc_id", "moment"))
+    return packing.pack(pieces, moment="moment")
 
 
 STAGES = [

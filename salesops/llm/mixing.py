@@ -108,11 +108,11 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: rows repeated or left out, sorted by their moment in training.
+    """``docs`` as the mix takes them: rows repeated or left out, with and sorted by their ``moment`` in training (0 to 1).
 
     Rows with one ``doc_id`` share their moments.
     """
     plan = plan_mix(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("moments").alias("_moments"))
-    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_moment", F.explode("_moments"))
-    ordered = taken.repartitionByRange(parallelism(docs.sparkSession), "_moment", "doc_id").sortWithinPartitions("_moment", "doc_id")
-    return ordered.select(*docs.columns)
+    taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("moment", F.explode("_moments"))
+    ordered = taken.repartitionByRange(parallelism(docs.sparkSession), "moment", "doc_id").sortWithinPartitions("moment", "doc_id")
+    return ordered.select(*docs.columns, "moment")

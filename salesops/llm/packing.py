@@ -4,13 +4,17 @@ Best-fit packing looks at lengths, not at documents: the number of pieces of
 each length (2,048 numbers at most, whatever the corpus) is enough to plan
 every sequence.  The plan gives runs of pieces of one length, in rank order,
 their sequences and offsets; pieces then find their slot by length and rank.
+
+Where pieces have a moment in training, successive ranges of it are planned one
+by one and their sequences numbered on, so that sequences follow the training.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +25,19 @@ from pyspark.sql.window import Window
 from salesops.llm.staging import parallelism, staged
 from salesops.llm.token_ids import chunks, encoder
 
-_PIECES = "doc_id {id}, piece int, start long, length long, ids binary"
-_PLAN = "length long, first_rank long, last_rank long, first_sequence long, offset long"
+_PIECES = "piece int, start long, length long, ids binary"
+_PLAN = "_planned int, base long, sequences long, stride long, _length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2_048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int = 2_048, end_id: int = 0, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The token ids of ``docs`` (doc_id, text), each document cut into pieces of at most ``capacity`` ids.
 
     ``end_id`` closes every document; a null text is empty, so it has that id
     alone.  All pieces but the first of a document have ``capacity`` ids.
-    ``ids`` holds them as little-endian unsigned 32-bit integers.
+    ``ids`` holds them as little-endian unsigned 32-bit integers.  Each piece
+    has the columns ``keep`` of its document.
     """
     end = struct.pack("<I", end_id)
 
@@ -48,17 +55,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2_048, end_id:
                     ids.append(encoded[4 * a : 4 * b])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(rows)),
+                    *(batch.column(c).take(pa.array(rows, pa.int64())) for c in keep),
                     pa.array(pieces, pa.int32()),
                     pa.array(starts, pa.int64()),
                     pa.array([len(x) // 4 for x in ids], pa.int64()),
                     pa.array(ids, pa.binary()),
                 ],
-                names=["doc_id", "piece", "start", "length", "ids"],
+                names=[*keep, "piece", "start", "length", "ids"],
             )
 
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(cut, _PIECES.format(id=docs.schema["doc_id"].dataType.simpleString()))
+    kept = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(*keep, "text").mapInArrow(cut, f"{kept}, {_PIECES}")
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -99,29 +106,60 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = 2_048) -> DataFrame:
+def plan_ranges(counts: dict[int, dict[int, int]], capacity: int, spread: bool) -> list[tuple[int, ...]]:
+    """The best-fit plans of several ranges, each with its range, first sequence, number of sequences and stride.
+
+    With ``spread``, steps of the stride through a range's sequences (modulo
+    their number) mix long and short pieces; otherwise the longest go first.
+    """
+    plans, base = [], 0
+    for number in sorted(counts):
+        plan = best_fit_plan(counts[number], capacity)
+        n = max(first + last_rank - first_rank + 1 for _, first_rank, last_rank, first, _ in plan)
+        stride = int(0.618 * n) + 1 if spread else 1
+        while math.gcd(stride, n) > 1:
+            stride += 1
+        plans += [(number, base, n, stride, *entry) for entry in plan]
+        base += n
+    return plans
+
+
+def pack(pieces: DataFrame, capacity: int = 2_048, moment: str | None = None, ranges: int = 32) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any more) with the sequence_id and offset where each belongs.
 
     Lengths run from 1 to ``capacity``.  Ids and repeated rows don't matter to
-    the result: every row gets a slot of its own.
+    the result: every row gets a slot of its own.  ``moment`` names a column
+    with the time in training, from 0 to 1, at which a piece is due: sequences
+    are then numbered by it, in up to ``ranges`` steps of a hundred sequences or more.
     """
     spark = pieces.sparkSession
     pieces = staged(pieces, "pieces")
     # Ranks within a length are counted in parts, as one length may have a large share of all rows.
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parallelism(spark))).alias("_part")
-    shorter = pieces.where(F.col("length") < capacity).select("*", part)
-    counts = staged(shorter.groupBy("length", "_part").agg(F.count("*").alias("_n")), "piece-lengths")
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    plan = spark.createDataFrame(best_fit_plan(histogram, capacity), _PLAN)
-    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_part")) - F.col("_n")
-    within = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
-    ranked = shorter.withColumn("_rank", F.row_number().over(within) - 1).join(
-        counts.select("length", "_part", before.alias("_before")), ["length", "_part"]
+    if moment is None:
+        ranges, number, ranked = 1, F.lit(0), pieces.where(F.col("length") < capacity)
+    else:
+        total = pieces.agg(F.sum("length")).first()[0] or 0
+        ranges = max(1, min(ranges, total // (100 * capacity)))
+        number, ranked = F.least(F.floor(F.col(moment) * ranges), F.lit(ranges - 1)).cast("int"), pieces
+    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(-(-parallelism(spark) // ranges)))
+    ranked = ranked.select("*", number.alias("_range"), part.alias("_part"))
+    counts = staged(ranked.groupBy("_range", "length", "_part").agg(F.count("*").alias("_n")), "piece-lengths")
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    for r in counts.groupBy("_range", "length").agg(F.sum("_n").alias("n")).collect():
+        histograms[r["_range"]][r["length"]] = r["n"]
+    plan = spark.createDataFrame(plan_ranges(histograms, capacity, moment is not None), _PLAN)
+    before = F.sum("_n").over(Window.partitionBy("_range", "length").orderBy("_part")) - F.col("_n")
+    within = Window.partitionBy("_range", "length", "_part").orderBy("doc_id", "piece")
+    ranked = ranked.withColumn("_rank", F.row_number().over(within) - 1).join(
+        counts.select("_range", "length", "_part", before.alias("_before")), ["_range", "length", "_part"]
     )
     rank = F.col("_rank") + F.col("_before")
-    slots = F.broadcast(plan.withColumnRenamed("length", "_length"))
-    placed = ranked.join(slots, (F.col("length") == F.col("_length")) & rank.between(F.col("first_rank"), F.col("last_rank")))
-    placed = placed.select(*pieces.columns, (F.col("first_sequence") + rank - F.col("first_rank")).alias("sequence_id"), "offset")
+    same = (F.col("_range") == F.col("_planned")) & (F.col("length") == F.col("_length"))
+    placed = ranked.join(F.broadcast(plan), same & rank.between(F.col("first_rank"), F.col("last_rank")))
+    step = (F.col("first_sequence") + rank - F.col("first_rank")) * F.col("stride") % F.col("sequences")
+    placed = placed.select(*pieces.columns, (F.col("base") + step).alias("sequence_id"), "offset")
+    if moment is not None:
+        return placed
     # Pieces of full length take a sequence each, numbered below zero.
     full = pieces.where(F.col("length") == capacity)
     full = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

@@ -57,6 +57,22 @@ def test_pipeline_ends_with_the_ids_of_its_sequences(spark, docs, expected_ids):
     assert sum(len(r.ids) // 4 for r in sequences) == total and max(len(r.ids) // 4 for r in sequences) <= 2_048
 
 
+def test_sequences_follow_the_training(spark):
+    rows = [(i, 0, 1 + i * 7 % 16, i / 8_000) for i in range(8_000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, moment double")
+    places = defaultdict(list)
+    for r in packing.pack(pieces, 16, moment="moment").collect():
+        places[r.sequence_id].append((r.offset, r.length, r.moment))
+    assert sum(map(len, places.values())) == 8_000 and sorted(places) == list(range(len(places)))
+    total = sum(r[2] for r in rows)
+    steps = total // 1_600
+    for number, parts in places.items():
+        ends = np.cumsum([n for _, n, _ in sorted(parts)])
+        assert [o for o, *_ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 16
+        assert all(abs(m - number / len(places)) <= 1.1 / steps for *_, m in parts)
+    assert len(places) <= 1.05 * total / 16
+
+
 def test_plan_places_each_rank_once():
     counts = {7: 50, 5: 3, 4: 11, 3: 20, 1: 200, 10: 2}
     seen, used = defaultdict(list), defaultdict(set)
