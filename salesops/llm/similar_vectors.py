@@ -1,6 +1,8 @@
 """Near-duplicate vectors, found with a pruned neighbour graph.
 
-Vectors go to the shards of their nearest centres, so that shards overlap.
+Identical vectors are one to the graph, which would lose links at distance 0,
+and count again in the result.  Vectors go to the shards of their nearest
+centres, so that shards overlap.
 Each shard links its vectors to close neighbours in differing directions
 (robust pruning), and a vector's neighbours from all its shards are put
 together into one flat graph.  A search walks greedily from a shard's medoid to
@@ -38,7 +40,7 @@ def unit_vectors(column: pa.Array, size: int | None = None) -> tuple[np.ndarray
                 places.append(i)
     if not rows or size is None:
         return rows, np.array(places, int)
-    rows = np.array(rows)
+    rows = np.array(rows) + 0.0  # -0.0 becomes 0.0, so that equal vectors have equal bytes
     return rows / np.sqrt((rows**2).sum(1, keepdims=True)), np.array(places, int)
 
 
@@ -154,18 +156,28 @@ def similar_vectors(
         known, _ = unit_vectors(chosen["embedding"].combine_chunks(), size)
         middle = centres(known, min(1_024, vectors.count() // shard + 1))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, places = unit_vectors(batch.column("embedding"), size or -1)
-            if len(places):
+            data = [None] * len(batch)
+            for i, row in zip(places, x):
+                data[i] = row.tobytes()
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(data, pa.binary())], names=["vec_id", "x"])
+
+    units = vectors.mapInArrow(normalise, f"vec_id {kind}, x binary")
+    distinct = units.where("x IS NOT NULL").groupBy("x").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in batch.column("x")])
                 near = np.argsort(-(x @ middle.T), axis=1, kind="stable")[:, :overlap]
                 owner = np.repeat(np.arange(len(x)), near.shape[1])
-                data = [x[i].tobytes() for i in owner]
                 home = np.tile(np.arange(near.shape[1]) == 0, len(x))
-                ids = batch.column("vec_id").take(pa.array(places[owner]))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(near.ravel().astype(np.int32)), pa.array(home), pa.array(data, pa.binary())], names=["vec_id", "shard", "home", "x"])
+                ids, copies, data = (batch.column(c).take(pa.array(owner)) for c in ("vec_id", "copies", "x"))
+                yield pa.RecordBatch.from_arrays([ids, copies, pa.array(near.ravel().astype(np.int32)), pa.array(home), data], names=["vec_id", "copies", "shard", "home", "x"])
 
-    placed = staged(vectors.mapInArrow(assign, f"vec_id {kind}, shard int, home boolean, x binary"), "vector-shards")
+    placed = staged(distinct.mapInArrow(assign, f"vec_id {kind}, copies long, shard int, home boolean, x binary"), "vector-shards")
     pieces = placed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * shard)).cast("int").alias("n"))
     placed = placed.join(F.broadcast(pieces), "shard").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("n")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).drop("n")
@@ -208,7 +220,8 @@ def similar_vectors(
                 break
             label = lower
         ordered = sorted(ids)
-        counts = np.where(home, linked.sum(1), 0)
+        copies = rows["copies"].to_numpy()
+        counts = np.where(home, [copies[row].sum() for row in linked], 0)
         yield pa.RecordBatch.from_arrays(
             [rows["vec_id"].combine_chunks(), pa.array(counts.astype(np.int64)), pa.array([ordered[i] for i in label], rows["vec_id"].type)],
             names=["vec_id", "n_links", "first"],
@@ -218,7 +231,12 @@ def similar_vectors(
     found = staged(found, "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("first").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    out = vectors.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    # Every copy has the links of the one in the graph, and those to the other copies.
+    digest = F.unhex(F.md5("x")).alias("digest")
+    first = placed.where("home AND own = low AND own = high").select("vec_id", "copies", digest).join(counts, "vec_id")
+    first = first.join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    first = first.select("digest", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+    out = units.select("vec_id", digest).join(first, "digest", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 

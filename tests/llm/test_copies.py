@@ -123,6 +123,22 @@ def test_similar_vectors(spark):
         assert similar_vectors.audit_recall(vectors, found) >= 0.9
 
 
+def test_identical_vectors_link_with_all_their_copies(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(200, 16))
+    x[:, 3] = 0.0
+    x[20:80] = x[20]
+    x[80:120] = x[20] + rng.normal(scale=0.01, size=16)  # copies of a near neighbour
+    x[50:60, 3] = -0.0
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95) & ~np.eye(200, dtype=bool)
+    label = _components(200, list(zip(*np.nonzero(near))))
+    for shard in (1_500, 30):
+        got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors.similar_vectors(vectors, shard=shard).collect()}
+        assert got == {i: (near[i].sum(), label[i], label[i] == i) for i in range(200)}
+
+
 def test_empty_tables(spark, no_docs):
     assert exact_duplicates.mark_exact_duplicates(no_docs).count() == 0
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
