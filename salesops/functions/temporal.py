@@ -52,13 +52,19 @@ def parse_iso_lenient(x) -> Column:
     return F.when(c.rlike(ISO_DAY_OR_SECOND), c.try_cast("timestamp_ntz"))
 
 
+def parse_timestamp_or_null(x) -> Column:
+    """Text holding a full date, with or without a time of day, as a zone-free timestamp; NULL for any other text."""
+    c = as_column(x)
+    return F.when(c.rlike(FULL_TIMESTAMP), c.try_cast("timestamp_ntz"))
+
+
 def parse_timestamp_strict(x, name: str = "timestamp") -> Column:
     """Text to a zone-free timestamp; any other non-null text fails the job.
 
     A year or month alone and a time with a zone offset are unreadable too.
     """
     c = as_column(x)
-    parsed = F.when(c.rlike(FULL_TIMESTAMP), c.try_cast("timestamp_ntz"))
+    parsed = parse_timestamp_or_null(c)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unreadable {name}: "), c)),

@@ -21,6 +21,7 @@ from salesops.functions.temporal import (
     floor_days_between,
     ntz_literal,
     parse_iso_lenient,
+    parse_timestamp_or_null,
     parse_timestamp_strict,
 )
 from salesops.functions.text import lower_full, strip_unicode, title_case
@@ -161,7 +162,7 @@ def parse_timestamps(
     """
     c = F.col(column)
     if fmt is None:
-        parsed = parse_timestamp_strict(c, column) if errors == "raise" else c.try_cast("timestamp_ntz")
+        parsed = parse_timestamp_strict(c, column) if errors == "raise" else parse_timestamp_or_null(c)
     elif errors == "raise":
         parsed = F.to_timestamp_ntz(c, F.lit(fmt))
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.operators import customers as ops
+from salesops.operators import identity
 from salesops.operators.distributions import exact_percentiles
 from salesops.plans.customer_batches import CustomerTable
 from salesops.sources import tables
@@ -175,6 +176,11 @@ def clean_customers_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     return spark.read.schema(CLEAN_CUSTOMERS).parquet(paths["clean"])
 
 
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every export line, found through shared customer ids and email addresses."""
+    return identity.identity_groups(_raw(spark, data_dir))
+
+
 def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean customer with orders, lifetime revenue and profit, first and last purchase."""
     return ops.purchase_history(clean_customers_frame(spark, data_dir), tables.sale_records(spark, data_dir))

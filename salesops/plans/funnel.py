@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesops.functions.temporal import month_start
 from salesops.operators import funnel as ops
+from salesops.operators import journeys
 from salesops.operators.reshape import metrics_long
 from salesops.sources import tables
 from salesops.sources.csv import read_csv_table
+from salesops.sources.event_log import EventLog
 from salesops.sources.periods import read_periods, write_periods
 from salesops.sources.schemas import USER_EVENTS
 from salesops.sources.workspace import finish_run, job_dir, start_run
@@ -113,6 +116,26 @@ def stored_stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(windows, ["event_day", "event_type"])
 
 
+def event_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the events, as delivered month by month, into a log stored by event day; return that log."""
+    events = tables.user_events(spark, data_dir)
+    log = EventLog(spark, job_dir(spark, "event_log", data_dir))
+    received = month_start("received_at")
+    for row in events.select(received.alias("month")).distinct().orderBy("month").collect():
+        log.merge(events.where(received == F.lit(row.month)))
+    return log.read()
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who take the stages in order, each within a day of the one before, and where they stop."""
+    return journeys.users_in_order(_window(spark, data_dir))
+
+
+def source_revenue_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue credited to every source on the buyers' way, by the purchases lost without it."""
+    return journeys.source_revenue_credit(_window(spark, data_dir))
+
+
 def run_stage_day_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Write the per-(day, stage) user sketches of the whole event log as a new published run.
 
@@ -344,3 +367,26 @@ SELECT *, round_even(carts / nullif(views, 0) * 100, 2) AS cart_conversion_rate,
        round_even(purchases / nullif(carts, 0) * 100, 2) AS cart_to_purchase_rate
 FROM c
 """
+
+EVENT_LOG_BY_DAY_SQL = """
+SELECT *, CAST(event_date AS DATE) AS event_day FROM user_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+"""
+
+_STAGE_AFTER_SQL = """
+{new} AS (SELECT DISTINCT b.user_id, b.event_date FROM e b JOIN {old} a ON a.user_id = b.user_id AND b.event_type = '{stage}'
+  AND b.event_date BETWEEN a.event_date AND a.event_date + INTERVAL 24 HOUR),
+"""
+
+ORDERED_FUNNEL_SQL = (
+    "WITH " + _WINDOW_SQL + """,
+e AS (SELECT DISTINCT user_id, event_type, event_date FROM w WHERE user_id IS NOT NULL),
+s1 AS (SELECT user_id, event_date FROM e WHERE event_type = 'page_view'),
+"""
+    + "".join(_STAGE_AFTER_SQL.format(old=f"s{i}", new=f"s{i + 1}", stage=s) for i, s in enumerate(ops.STAGES) if i)
+    + "n AS ("
+    + " UNION ALL ".join(f"SELECT {i} AS stage_number, '{s}' AS stage, count(DISTINCT user_id) AS users FROM s{i}" for i, s in enumerate(ops.STAGES, 1))
+    + """)
+SELECT *, users / nullif(lag(users) OVER (ORDER BY stage_number), 0) * 100 AS step_rate,
+       users / nullif(first(users) OVER (ORDER BY stage_number), 0) * 100 AS overall_rate FROM n
+"""
+)

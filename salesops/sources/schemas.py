@@ -91,10 +91,27 @@ HOTEL_PROSPECTS = _schema(
     ("occupancy", DoubleType()),
 )
 
+HOTEL_REVIEWS = _schema(
+    ("review_id", LongType()),
+    ("prospect_id", LongType()),
+    ("rating", DoubleType()),
+    ("reviewed_at", TimestampNTZType()),
+    ("responded_at", TimestampNTZType()),
+)
+
+VISIBILITY_CHECKS = _schema(
+    ("check_id", LongType()),
+    ("prospect_id", LongType()),
+    ("checked_at", TimestampNTZType()),
+    ("score", IntegerType()),
+)
+
 TABLE_SCHEMAS = {
     "raw_customers": RAW_CUSTOMERS,
     "user_events": USER_EVENTS,
     "sale_records": SALE_RECORDS,
     "products": PRODUCTS,
     "hotel_prospects": HOTEL_PROSPECTS,
+    "hotel_reviews": HOTEL_REVIEWS,
+    "visibility_checks": VISIBILITY_CHECKS,
 }

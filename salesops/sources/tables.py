@@ -46,3 +46,13 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel prospect list."""
     return read_table(spark, data_dir, "hotel_prospects")
+
+
+def hotel_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guest reviews of the hotels."""
+    return read_table(spark, data_dir, "hotel_reviews")
+
+
+def visibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online visibility scores of the hotels."""
+    return read_table(spark, data_dir, "visibility_checks")

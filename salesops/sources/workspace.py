@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROOT_CONF = "spark.checkpoint.dir"
@@ -55,6 +55,13 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/salesops/{job}/run-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of ``job`` and read back: later steps neither repeat nor lose it."""
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Run:
     """One run of a job: a new folder under the job's root, never reused.

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_customers", "user_events", "sale_records", "products", "hotel_prospects")
+TABLES = ("raw_customers", "user_events", "sale_records", "products", "hotel_prospects", "hotel_reviews", "visibility_checks")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

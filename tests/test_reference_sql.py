@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_matches_sql
-from salesops.plans import customers, funnel, prospects, sales
+from salesops.plans import customers, funnel, prospects, sales, sales_detail
 
 CASES = {
     "customer_quality_audit": (customers.customer_quality_audit, customers.CUSTOMER_QUALITY_AUDIT_SQL),
@@ -57,6 +57,15 @@ CASES = {
     "monthly_funnel_stages": (funnel.monthly_funnel_stages, funnel.MONTHLY_FUNNEL_STAGES_SQL),
     "rep_monthly_rank_history": (sales.rep_monthly_rank_history, sales.REP_MONTHLY_RANK_HISTORY_SQL),
     "region_category_revenue": (sales.region_category_revenue, sales.REGION_CATEGORY_REVENUE_SQL),
+    "event_log_by_day": (funnel.event_log_by_day, funnel.EVENT_LOG_BY_DAY_SQL),
+    "ordered_funnel": (funnel.ordered_funnel, funnel.ORDERED_FUNNEL_SQL),
+    "prospect_current_performance": (prospects.prospect_current_performance, prospects.PROSPECT_CURRENT_PERFORMANCE_SQL),
+    "prospect_peer_benchmark": (prospects.prospect_peer_benchmark, prospects.PROSPECT_PEER_BENCHMARK_SQL),
+    "clean_sales": (sales_detail.clean_sales, sales_detail.CLEAN_SALES_SQL),
+    "sales_cube": (sales_detail.sales_cube, sales_detail.SALES_CUBE_SQL),
+    "unusual_revenue_days": (sales_detail.unusual_revenue_days, sales_detail.UNUSUAL_REVENUE_DAYS_SQL),
+    "customer_cohort_retention": (sales_detail.customer_cohort_retention, sales_detail.CUSTOMER_COHORT_RETENTION_SQL),
+    "products_bought_together": (sales_detail.products_bought_together, sales_detail.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 # Kernel sums add many doubles in different orders; compare them loosely.
