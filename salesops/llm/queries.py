@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm import exact_duplicates, language_model, mixing, near_duplicates, packing, quality, similar_vectors, token_files, toxicity, url_filter
+from salesops.llm import exact_duplicates, language_model, mixing, near_duplicates, packing, quality, similar_vectors, source_divergence, token_files, toxicity, url_filter
 from salesops.llm.labelled import fold
 from salesops.sources.tables import table_path
 
@@ -89,3 +89,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates, its group and whether it stays."""
     return similar_vectors.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms each stands out."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
