@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm import exact_duplicates, language_model, mixing, near_duplicates, packing, quality, similar_vectors, source_divergence, token_files, toxicity, url_filter
+from salesops.llm import exact_duplicates, language_model, license_notices, mixing, near_duplicates, packing, quality, similar_vectors, source_divergence, token_files, toxicity, url_filter
 from salesops.llm.labelled import fold
 from salesops.sources.tables import table_path
 
@@ -94,3 +94,16 @@ def similar_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and by which terms each stands out."""
     return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, in exact phrases and in notices with a few edits."""
+    found = license_notices.find_notices(_table(spark, data_dir, "documents"))
+    exact, close = F.col("phrases.label"), F.col("notices.label")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    best = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        joined(exact).alias("base_labels"), joined(F.concat(exact, close)).alias("labels"), best.alias("score"), "notices",
+    )
