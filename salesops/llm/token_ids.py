@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import functools
 import itertools
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 _FIRST = " "  # marks a first piece; split pieces hold no blank
 _CHUNK_CHARS = 1_000_000
@@ -26,7 +27,10 @@ class TextEncoder:
 
     def __init__(self, path: str, cached: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        model = json.loads(self._tokenizer.to_str())["model"]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        # Pieces come once, so the tokenizer's own memory of words would only cost time.
+        self._tokenizer.model = models.BPE(model["vocab"], merges, cache_capacity=0)
         self._cached = cached
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
