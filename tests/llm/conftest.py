@@ -14,7 +14,7 @@ def corpus() -> list[tuple]:
     base = prose(1_000, 150)
     texts += [" ".join(changed(base, i, i % 7)) for i in range(40)]
     texts += ["same text\n here"] * 9 + ["same  text here", "SAME text here", "", None, " ", "one", "two words", "a\tb \n c  "]
-    texts += [" ".join(prose(5_000, 9_000)), "x" * 30_000, "日本語 の テキスト です", "Ça va ? 😀  bien."]
+    texts += [" ".join(prose(5_000, 9_000)), "x" * 30_000, "日本語 の テキスト です", "Ça va ? 😀  bien.", "a <|endoftext|> b<|endoftext|>"]
     return [(i, t, None if i % 11 == 0 else "xx", f"s{i % 4}" if i % 5 else None, None if i % 7 == 0 else len(t or "")) for i, t in enumerate(texts)]
 
 
