@@ -66,8 +66,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
     Returns doc_id, size (words; a null text has none), source_size, target,
     copies, and moments: a training time from 0 to 1 for each copy.  ``ramps``
     repeat over the sources like the weights: how many times its first weight a
-    source has at the end.  A source's words miss its target by less than its
-    largest document.  Rows that repeat a ``doc_id`` count as documents of
+    source has at the end.  A source's words miss its target by a thousandth, or
+    by less than the smallest document that is left.  Rows that repeat a ``doc_id`` count as documents of
     their own.  The result doesn't depend on how rows are stored.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
@@ -87,19 +87,32 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
     rows = rows.withColumn("_begin", F.col("_before") + F.col("_end") - F.col("size"))
     whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-9)
     rows = rows.withColumn("_whole", whole).withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
-    rows = staged(rows.withColumn("_again", F.col("_begin") + F.col("size") <= F.col("_rest")), "tape")
-
-    # The last, partial round stops short of the target by less than a document: one that fits better fills the gap.
-    used = rows.groupBy("source_no").agg(F.sum(F.when(F.col("_again"), F.col("size")).otherwise(0)).alias("_used"))
-    open_rows = rows.where("NOT _again AND size > 0").join(used, "source_no")
-    gap = F.col("_rest") - F.col("_used")
-    nearest = F.min(F.when(F.col("size") < 2 * gap, F.struct(F.abs(gap - F.col("size")), "_order", "doc_id")))
-    filler = open_rows.groupBy("source_no").agg(nearest.alias("_filler"), F.first("_used").alias("_used"))
-    rows = rows.join(filler, "source_no", "left")
-    fills = F.coalesce(~F.col("_again") & (F.col("size") > 0) & F.col("_filler.doc_id").eqNullSafe(F.col("doc_id")), F.lit(False))
-    fills = fills & F.col("_filler").isNotNull()
+    rows = rows.withColumn("_again", F.col("_begin") + F.col("size") <= F.col("_rest")).withColumn("_last", F.col("_begin"))
+    rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "tape")
+
+    # A long document can end the last, partial round early.  Those that still fit are laid out anew until little is missing.
+    while True:
+        used = rows.groupBy("source_no").agg(F.sum(F.when(F.col("_again"), F.col("size")).otherwise(0)).alias("_used"), F.first("_rest").alias("_rest"), F.first("target").alias("target"))
+        short = staged(used.select("source_no", "_used", (F.col("_rest") - F.col("_used")).alias("_gap"), "target"), "gaps")
+        fitting = rows.where("NOT _again AND size > 0").join(short.where("_gap > target / 1000").select("source_no", "_gap", "_used"), "source_no").where("size <= _gap")
+        if fitting.isEmpty():
+            break
+        parts = fitting.groupBy("source_no", "_part").agg(F.sum("size").alias("_n"))
+        parts = parts.select("source_no", "_part", before.alias("_earlier"))
+        placed = fitting.withColumn("_end", F.sum("size").over(along)).join(parts, ["source_no", "_part"])
+        placed = placed.withColumn("_end", F.col("_end") + F.col("_earlier")).where("_end <= _gap")
+        placed = placed.select("_row", (F.col("_used") + F.col("_end") - F.col("size")).alias("_later"))
+        rows = rows.join(placed, "_row", "left").withColumn("_again", F.col("_again") | F.col("_later").isNotNull())
+        rows = staged(rows.withColumn("_last", F.coalesce("_later", "_last")).drop("_later"), "tape")
+
+    # What is missing then is less than any document left: the one that comes nearest fills the gap, if that is nearer.
+    open_rows = rows.where("NOT _again AND size > 0").join(short, "source_no")
+    nearest = F.min(F.when(F.col("size") < 2 * F.col("_gap"), F.struct(F.abs(F.col("_gap") - F.col("size")), "_order", "_row")))
+    filler = open_rows.groupBy("source_no").agg(nearest["_row"].alias("_row"), F.first("_used").alias("_filled")).where("_row IS NOT NULL")
+    rows = rows.join(filler.select("_row", "_filled"), "_row", "left")
+    fills = F.col("_filled").isNotNull()
     copies = F.when(F.col("size") > 0, F.col("_whole") + (F.col("_again") | fills).cast("long")).otherwise(0)
-    last = F.when(fills, F.col("_used")).otherwise(F.col("_begin"))
+    last = F.coalesce("_filled", "_last")
     at = lambda n: F.when(n < F.col("_whole"), F.col("_begin")).otherwise(last) + n * F.col("source_size")
     ramp = F.element_at(F.array(*map(F.lit, map(float, ramps))), (F.col("source_no") - 1) % len(ramps) + 1)
     rounds = F.when(F.col("copies") > 0, F.sequence(F.lit(0), (F.col("copies") - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
@@ -110,8 +123,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: rows repeated or left out, with and sorted by their ``moment`` in training (0 to 1).
 
-    Rows with one ``doc_id`` share their moments.
+    Rows with one ``doc_id`` share their moments.  A column of ``docs`` named ``moment`` is replaced.
     """
+    docs = docs.drop("moment")
     plan = plan_mix(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("moments").alias("_moments"))
     taken = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("moment", F.explode("_moments"))
     ordered = taken.repartitionByRange(parallelism(docs.sparkSession), "moment", "doc_id").sortWithinPartitions("moment", "doc_id")

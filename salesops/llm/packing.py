@@ -26,7 +26,9 @@ from salesops.llm.staging import parallelism, staged
 from salesops.llm.token_ids import chunks, encoder
 
 _PIECES = "piece int, start long, length long, ids binary"
-_PLAN = "_planned int, base long, sequences long, stride long, _length long, first_rank long, last_rank long, first_sequence long, offset long"
+_PLAN = "_range int, _sequences long, _stride long, length long, _first_rank long, _last_rank long, _first_sequence long, offset long"
+#: Plans of so many rows at most are sent to where the pieces are.
+_SMALL_PLAN = 1_000_000
 
 
 def token_pieces(
@@ -106,58 +108,65 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def plan_ranges(counts: dict[int, dict[int, int]], capacity: int, spread: bool) -> list[tuple[int, ...]]:
-    """The best-fit plans of several ranges, each with its range, first sequence, number of sequences and stride.
+def plan_range(counts: dict[int, int], capacity: int, spread: bool) -> list[tuple[int, ...]]:
+    """The best-fit plan of one range, each entry with the range's number of sequences and stride.
 
-    With ``spread``, steps of the stride through a range's sequences (modulo
+    With ``spread``, steps of the stride through the range's sequences (modulo
     their number) mix long and short pieces; otherwise the longest go first.
     """
-    plans, base = [], 0
-    for number in sorted(counts):
-        plan = best_fit_plan(counts[number], capacity)
-        n = max(first + last_rank - first_rank + 1 for _, first_rank, last_rank, first, _ in plan)
-        stride = int(0.618 * n) + 1 if spread else 1
-        while math.gcd(stride, n) > 1:
-            stride += 1
-        plans += [(number, base, n, stride, *entry) for entry in plan]
-        base += n
-    return plans
-
-
-def pack(pieces: DataFrame, capacity: int = 2_048, moment: str | None = None, ranges: int = 32) -> DataFrame:
+    plan = best_fit_plan(counts, capacity)
+    n = max(first + last_rank - first_rank + 1 for _, first_rank, last_rank, first, _ in plan)
+    stride = int(0.618 * n) + 1 if spread else 1
+    while math.gcd(stride, n) > 1:
+        stride += 1
+    return [(n, stride, *entry) for entry in plan]
+
+
+def pack(pieces: DataFrame, capacity: int = 2_048, moment: str | None = None) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any more) with the sequence_id and offset where each belongs.
 
     Lengths run from 1 to ``capacity``.  Ids and repeated rows don't matter to
     the result: every row gets a slot of its own.  ``moment`` names a column
     with the time in training, from 0 to 1, at which a piece is due: sequences
-    are then numbered by it, in up to ``ranges`` steps of a hundred sequences or more.
+    are then numbered by it, in steps of about a hundred sequences.  Columns
+    named like the two new ones are replaced.
     """
     spark = pieces.sparkSession
-    pieces = staged(pieces, "pieces")
+    pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
     # Ranks within a length are counted in parts, as one length may have a large share of all rows.
     if moment is None:
         ranges, number, ranked = 1, F.lit(0), pieces.where(F.col("length") < capacity)
     else:
         total = pieces.agg(F.sum("length")).first()[0] or 0
-        ranges = max(1, min(ranges, total // (100 * capacity)))
+        ranges = max(1, total // (100 * capacity))
         number, ranked = F.least(F.floor(F.col(moment) * ranges), F.lit(ranges - 1)).cast("int"), pieces
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(-(-parallelism(spark) // ranges)))
     ranked = ranked.select("*", number.alias("_range"), part.alias("_part"))
     counts = staged(ranked.groupBy("_range", "length", "_part").agg(F.count("*").alias("_n")), "piece-lengths")
-    histograms: dict[int, dict[int, int]] = defaultdict(dict)
-    for r in counts.groupBy("_range", "length").agg(F.sum("_n").alias("n")).collect():
-        histograms[r["_range"]][r["length"]] = r["n"]
-    plan = spark.createDataFrame(plan_ranges(histograms, capacity, moment is not None), _PLAN)
+
+    def plan_one(lengths: pa.Table) -> pa.Table:
+        counted = dict(zip(lengths["length"].to_pylist(), lengths["_n"].to_pylist()))
+        rows = [(lengths["_range"][0].as_py(), *row) for row in plan_range(counted, capacity, moment is not None)]
+        kinds = [pa.int32(), *[pa.int64()] * 7]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[c.split()[0] for c in _PLAN.split(", ")])
+
+    # A range has ``capacity`` different lengths at most, however many pieces.
+    histograms = counts.groupBy("_range", "length").agg(F.sum("_n").alias("_n"))
+    plan = staged(histograms.groupBy("_range").applyInArrow(plan_one, _PLAN), "packing-plan")
+    sizes = plan.groupBy("_range").agg(F.first("_sequences").alias("_own"))
+    base = F.sum("_own").over(Window.orderBy("_range")) - F.col("_own")  # one row for each range
+    plan = plan.join(sizes.select("_range", base.alias("_base")), "_range")
+    plan = F.broadcast(plan) if plan.count() <= _SMALL_PLAN else plan
+
     before = F.sum("_n").over(Window.partitionBy("_range", "length").orderBy("_part")) - F.col("_n")
     within = Window.partitionBy("_range", "length", "_part").orderBy("doc_id", "piece")
     ranked = ranked.withColumn("_rank", F.row_number().over(within) - 1).join(
         counts.select("_range", "length", "_part", before.alias("_before")), ["_range", "length", "_part"]
     )
-    rank = F.col("_rank") + F.col("_before")
-    same = (F.col("_range") == F.col("_planned")) & (F.col("length") == F.col("_length"))
-    placed = ranked.join(F.broadcast(plan), same & rank.between(F.col("first_rank"), F.col("last_rank")))
-    step = (F.col("first_sequence") + rank - F.col("first_rank")) * F.col("stride") % F.col("sequences")
-    placed = placed.select(*pieces.columns, (F.col("base") + step).alias("sequence_id"), "offset")
+    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
+    placed = ranked.join(plan, ["_range", "length"]).where("_rank BETWEEN _first_rank AND _last_rank")
+    step = (F.col("_first_sequence") + F.col("_rank") - F.col("_first_rank")) * F.col("_stride") % F.col("_sequences")
+    placed = placed.select(*pieces.columns, (F.col("_base") + step).alias("sequence_id"), "offset")
     if moment is not None:
         return placed
     # Pieces of full length take a sequence each, numbered below zero.

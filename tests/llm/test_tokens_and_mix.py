@@ -109,3 +109,25 @@ def test_empty_tables(no_docs, tokenizer):
     assert token_files.read_token_files(token_files.write_token_files(no_docs, tokenizer)).count() == 0
     assert packing.pack(packing.token_pieces(no_docs, tokenizer)).count() == 0
     assert mixing.plan_mix(no_docs).count() == 0
+
+
+def test_one_long_document_leaves_its_source_near_the_target(spark):
+    """Made-up texts: one of 10,000 words among a thousand short ones."""
+    docs = [(0, "long " * 10_000, "a")] + [(i, "short text of ten words in all for this test", "a") for i in range(1, 1_001)] + [(i, "b " * 30, "b") for i in range(1_001, 2_001)]
+    plan = mixing.plan_mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    for size in {r.source_size for r in plan}:
+        rows = [r for r in plan if r.source_size == size]
+        taken = sum(r.size * r.copies for r in rows)
+        assert abs(taken - rows[0].target) <= 0.01 * rows[0].target
+        assert all(r.copies <= 3 and len(r.moments) == r.copies for r in rows)
+
+
+def test_columns_named_like_new_ones(spark, no_docs):
+    rows = [(i, 0, 1 + i % 7, i / 50, 5, 6, 7) for i in range(50)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, moment double, offset int, base int, stride int")
+    for moment in (None, "moment"):
+        packed = packing.pack(pieces, 16, moment=moment)
+        assert packed.columns == ["doc_id", "piece", "length", "moment", "base", "stride", "sequence_id", "offset"] and packed.count() == 50
+    docs = spark.createDataFrame([(1, "a b", "x", 9)], "doc_id long, text string, source string, moment int")
+    assert all(0 <= r.moment <= 1 for r in mixing.mixed_documents(docs).collect())
+    assert mixing.mixed_documents(no_docs).collect() == []
