@@ -76,7 +76,11 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
     sources = staged(source_targets(sizes, weights, most), "source-targets")
     key = sources.withColumnRenamed("source", "_source")
     rows = sized.join(key, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    rows = rows.withColumn("_part", F.shiftrightunsigned("_order", 64 - _PARTS_BITS))
+    whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-9)
+    rows = rows.withColumn("_whole", whole).withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
+    # Documents of over a hundredth of the last, partial round come first, so that short ones can fill up what they leave.
+    part = F.shiftrightunsigned("_order", 64 - _PARTS_BITS)
+    rows = rows.withColumn("_part", F.when(F.col("size") * 100 > F.col("_rest"), part - (1 << _PARTS_BITS)).otherwise(part))
 
     # Where each document begins on its source's tape.
     parts = rows.groupBy("source_no", "_part").agg(F.sum("size").alias("_n"))
@@ -85,8 +89,6 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), ramps: Seque
     rows = rows.withColumn("_end", F.sum("size").over(along))
     rows = rows.join(parts.select("source_no", "_part", before.alias("_before")), ["source_no", "_part"])
     rows = rows.withColumn("_begin", F.col("_before") + F.col("_end") - F.col("size"))
-    whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-9)
-    rows = rows.withColumn("_whole", whole).withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
     rows = rows.withColumn("_again", F.col("_begin") + F.col("size") <= F.col("_rest")).withColumn("_last", F.col("_begin"))
     rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "tape")
 
