@@ -229,3 +229,9 @@ def test_parse_timestamps_raise_and_coerce(spark):
     assert with_fmt == [None, dt.datetime(2024, 1, 2), None]
     with pytest.raises(Exception):
         ops.parse_timestamps(df, "t").collect()
+
+
+def test_a_year_or_month_alone_is_no_timestamp(spark):
+    df = spark.createDataFrame([("2024",), ("2024-05",), ("2024-05-06",), ("2024-05-06T07:08:09.5",), ("2024-05-06 07:08:09+01:00",)], "t string")
+    got = [r.t for r in ops.parse_timestamps(df, "t", errors="coerce").collect()]
+    assert got == [None, None, dt.datetime(2024, 5, 6), dt.datetime(2024, 5, 6, 7, 8, 9, 500_000), None]
