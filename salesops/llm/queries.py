@@ -88,7 +88,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates, its group and whether it stays."""
-    return similar_vectors.similar_vectors(_table(spark, data_dir, "embeddings"))
+    return similar_vectors.audited_similar_vectors(_table(spark, data_dir, "embeddings"))
 
 
 def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

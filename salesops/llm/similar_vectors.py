@@ -2,17 +2,20 @@
 
 Identical vectors are one to the graph, which would lose links at distance 0,
 and count again in the result.  Vectors go to the shards of their nearest
-centres, so that shards overlap.
+centres, so that shards overlap; centres close enough for links between them
+share one shard.
 Each shard links its vectors to close neighbours in differing directions
 (robust pruning), and a vector's neighbours from all its shards are put
 together into one flat graph.  A search walks greedily from a shard's medoid to
 the nearest vectors it can find, then spreads over the graph as long as it
-meets vectors in range.  Every link is checked in double precision, and an
-audit compares some vectors with all others to tell how many links were found.
+meets vectors in range.  Every link is checked in double precision and counts
+once, in the first shard that both its ends are in.  An audit compares some
+vectors with all others; if too few links were found, shards overlap more.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.llm.components import connected_components
+from salesops.llm.samples import hashed_sample
 from salesops.llm.staging import staged
 
 
@@ -56,6 +60,18 @@ def centres(sample: np.ndarray, k: int, rounds: int = 6) -> np.ndarray:
     return found
 
 
+def joined_centres(found: np.ndarray, least: float) -> np.ndarray:
+    """A number for each centre, 0 and up; chains of centres with a cosine of ``least`` or more share theirs."""
+    near = found @ found.T >= least
+    np.fill_diagonal(near, True)
+    label = np.arange(len(found))
+    while True:
+        lower = np.where(near, label, len(found)).min(1)
+        if (lower == label).all():
+            return np.unique(label, return_inverse=True)[1]
+        label = lower
+
+
 def pruned_neighbours(x: np.ndarray, degree: int, candidates: int, slack: float) -> np.ndarray:
     """For each row of ``x``, up to ``degree`` neighbours; -1 fills up.
 
@@ -134,7 +150,8 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: f
 
 
 def similar_vectors(
-    vectors: DataFrame, least: float = 0.95, shard: int = 1_500, overlap: int = 2, degree: int = 16, sample: int = 20_000, beam: int = 8
+    vectors: DataFrame, least: float = 0.95, shard: int = 1_500, overlap: int = 2, degree: int = 16, sample: int = 20_000, beam: int = 8,
+    most_centres: int = 4_096,
 ) -> DataFrame:
     """Links between the rows of ``vectors`` (vec_id, embedding) with a cosine of ``least`` or more.
 
@@ -143,18 +160,22 @@ def similar_vectors(
     hold null or non-finite components or lack the usual number of components
     link with nothing.  ``vec_id`` is expected to be unique.  Centres are fitted
     on ``sample`` vectors; all are in the graph, in ``overlap`` shards each.
+    There is one centre for every ``shard`` vectors, ``most_centres`` at most.
     Shards above twice ``shard`` vectors are cut up, and their pieces meet in pairs.
     """
     vectors = vectors.select("vec_id", "embedding")
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    chosen = vectors.where(F.size("embedding") > 0).orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toArrow()
+    chosen = hashed_sample(vectors.where(F.size("embedding") > 0), "vec_id", sample).select("embedding").toArrow()
     rows, _ = unit_vectors(chosen["embedding"].combine_chunks()) if len(chosen) else ([], None)
     sizes = [len(r) for r in rows]
     size = max(set(sizes), key=sizes.count) if sizes else 0
     middle = np.zeros((1, max(1, size)))
     if size:
         known, _ = unit_vectors(chosen["embedding"].combine_chunks(), size)
-        middle = centres(known, min(1_024, vectors.count() // shard + 1))
+        middle = centres(known, min(most_centres, vectors.count() // shard + 1))
+    joined = joined_centres(middle, least)
+    middle = middle[np.argsort(joined, kind="stable")]
+    starts = np.searchsorted(np.sort(joined), np.arange(joined.max() + 1))
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,13 +192,15 @@ def similar_vectors(
         for batch in batches:
             if len(batch):
                 x = np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in batch.column("x")])
-                near = np.argsort(-(x @ middle.T), axis=1, kind="stable")[:, :overlap]
+                near = np.argsort(-np.maximum.reduceat(x @ middle.T, starts, axis=1), axis=1, kind="stable")[:, :overlap].astype(np.int32)
                 owner = np.repeat(np.arange(len(x)), near.shape[1])
                 home = np.tile(np.arange(near.shape[1]) == 0, len(x))
                 ids, copies, data = (batch.column(c).take(pa.array(owner)) for c in ("vec_id", "copies", "x"))
-                yield pa.RecordBatch.from_arrays([ids, copies, pa.array(near.ravel().astype(np.int32)), pa.array(home), data], names=["vec_id", "copies", "shard", "home", "x"])
+                every = pa.array([row.tobytes() for row in near], pa.binary()).take(pa.array(owner))
+                columns = [ids, copies, pa.array(near.ravel()), every, pa.array(home), data]
+                yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "copies", "shard", "shards", "home", "x"])
 
-    placed = staged(distinct.mapInArrow(assign, f"vec_id {kind}, copies long, shard int, home boolean, x binary"), "vector-shards")
+    placed = staged(distinct.mapInArrow(assign, f"vec_id {kind}, copies long, shard int, shards binary, home boolean, x binary"), "vector-shards")
     pieces = placed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * shard)).cast("int").alias("n"))
     placed = placed.join(F.broadcast(pieces), "shard").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("n")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).drop("n")
@@ -206,7 +229,7 @@ def similar_vectors(
         near = np.full((len(ids), max(1, *map(len, known))), -1)
         for i, found in enumerate(known):
             near[i, : len(found)] = found
-        own, home = rows["own"].to_numpy(), rows["home"].to_numpy(zero_copy_only=False)
+        own, here = rows["own"].to_numpy(), rows["shard"][0].as_py()
         queries = np.arange(len(ids))
         linked = np.concatenate([range_search(x, near, queries[i : i + 500], least, beam) for i in range(0, len(ids), 500)])
         linked |= linked.T
@@ -221,7 +244,11 @@ def similar_vectors(
             label = lower
         ordered = sorted(ids)
         copies = rows["copies"].to_numpy()
-        counts = np.where(home, [copies[row].sum() for row in linked], 0)
+        shards = np.stack([np.frombuffer(v.as_buffer(), np.int32) for v in rows["shards"]])
+        for earlier in np.unique(shards[shards < here]):  # links that count in another shard
+            there = (shards == earlier).any(1)
+            linked[np.ix_(there, there)] = False
+        counts = np.array([copies[row].sum() for row in linked])
         yield pa.RecordBatch.from_arrays(
             [rows["vec_id"].combine_chunks(), pa.array(counts.astype(np.int64)), pa.array([ordered[i] for i in label], rows["vec_id"].type)],
             names=["vec_id", "n_links", "first"],
@@ -246,7 +273,7 @@ def audit_recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, quer
 
     The queries, taken in hash order, are compared with every vector.
     """
-    asked = vectors.select("vec_id", "embedding").where(F.size("embedding") > 0).orderBy(F.xxhash64("vec_id")).limit(queries).toArrow()
+    asked = hashed_sample(vectors.select("vec_id", "embedding").where(F.size("embedding") > 0), "vec_id", queries).toArrow()
     sizes = [len(v) for v in asked["embedding"].to_pylist()]
     if not sizes:
         return 1.0
@@ -267,3 +294,18 @@ def audit_recall(vectors: DataFrame, found: DataFrame, least: float = 0.95, quer
     got = {r["vec_id"]: r["n_links"] for r in found.where(F.col("vec_id").isin(ids)).select("vec_id", "n_links").collect()}
     total = sum(wanted.values())
     return sum(min(got[i], n) for i, n in wanted.items()) / total if total else 1.0
+
+
+def audited_similar_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.9, overlap: int = 2, most_overlap: int = 16, **options) -> DataFrame:
+    """``similar_vectors``, searched again with twice the ``overlap`` while an audit finds less than ``recall`` of the links.
+
+    A warning tells if ``most_overlap`` shards for each vector are still too few.
+    """
+    while True:
+        found = staged(similar_vectors(vectors, least, overlap=overlap, **options), "similar-vectors")
+        share = audit_recall(vectors, found, least)
+        if share < recall and overlap >= most_overlap:
+            warnings.warn(f"only {share:.2f} of the links were found with {overlap} shards for each vector", stacklevel=2)
+        if share >= recall or overlap >= most_overlap:
+            return found
+        overlap *= 2

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from salesops.llm.samples import hashed_sample
 from salesops.llm.staging import parallelism, stage_folder, staged
 from salesops.llm.token_ids import chunks, encoder
 
@@ -77,7 +78,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    short = docs.where(F.length("text") <= sample_chars).orderBy(F.xxhash64("doc_id")).limit(samples)
+    short = hashed_sample(docs.where(F.length("text") <= sample_chars), "doc_id", samples)
     dictionary = train_dictionary(encoder(tokenizer).encode([r["text"] for r in short.collect()]))
     folder = _full_path(spark, stage_folder(spark, "token-files"))
     end = struct.pack("<I", end_id)

@@ -123,6 +123,18 @@ def test_similar_vectors(spark):
         assert similar_vectors.audit_recall(vectors, found) >= 0.9
 
 
+def test_a_loose_group_over_many_shards_keeps_its_links(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1_600, 16))
+    x[:800] = x[0] + rng.normal(scale=0.15, size=(800, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = ((unit @ unit.T >= 0.95) & ~np.eye(1_600, dtype=bool)).sum(1)
+    for shard in (150, 50):
+        got = {r.vec_id: r.n_links for r in similar_vectors.audited_similar_vectors(vectors, shard=shard).collect()}
+        assert all(got[i] <= near[i] for i in range(1_600)) and sum(got.values()) >= 0.9 * near.sum()
+
+
 def test_identical_vectors_link_with_all_their_copies(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(200, 16))
