@@ -3,9 +3,10 @@
 Rules written by people decide the addresses they cover.  For all others, host
 names such as ``cheappills`` are first split into words: the most likely split
 under word frequencies, found with Viterbi's algorithm.  A multinomial naive
-Bayes classifier then scores the words of host and path.  It learns from the
-addresses that hold a word of a short list of unwanted topics, and so also
-finds hosts that use other words of the same company.
+Bayes classifier then scores the words of host and path.  It learns which
+pages are unwanted from a short list of topics: one word of it in the address,
+or two different ones in the page's title.  So it also finds hosts whose names
+say nothing, by the titles of their other pages.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ UNWANTED = (
 #: Everyday words that such names are joined with.
 COMMON = "cheap free win best online buy farm live hot top fast easy cash money shop deals click my the".split()
 _BUCKETS = 1 << 16
+_LONGEST = 63  # letters in a part of a host name
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -86,15 +88,25 @@ def address_words(splitter: WordSplitter, host: str, path: str) -> list[str]:
     return names + ["/" + ("0" if w.isdigit() else w) for w in re.findall(r"[^\W_]+", path.lower())]
 
 
-def word_counts(texts: Column, df: DataFrame, vocabulary: int) -> dict[str, int]:
-    """The ``vocabulary`` most frequent lower-case words of ``texts`` in ``df``, with their counts."""
-    words = df.select(F.explode(F.regexp_extract_all(F.lower(texts), F.lit(r"(\p{L}+)"))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary)
-    return {r["word"]: r["count"] for r in top.collect()}
+def title_words(html: Column) -> Column:
+    """The lower-case words of a page's title."""
+    return F.regexp_extract_all(F.lower(F.regexp_extract(html, r"(?is)<title[^>]*>(.*?)</title>", 1)), F.lit(r"(\p{L}+)"))
+
+
+def name_word_counts(titles: DataFrame, hosts: DataFrame, vocabulary: int) -> dict[str, int]:
+    """How often each word of ``titles`` (words) that stands somewhere inside a name of ``hosts`` (host) is used.
+
+    Above ``vocabulary`` such words, the rarest are left out.
+    """
+    names = hosts.select("host").distinct().select(F.explode(F.regexp_extract_all("host", F.lit(r"(\p{L}+)"))).alias("name")).distinct()
+    starts = names.select("name", F.explode(F.expr("sequence(1, length(name))")).alias("start"))
+    inside = starts.select(F.explode(F.expr(f"transform(sequence(1, least({_LONGEST}, length(name) - start + 1)), n -> substring(name, start, n))")).alias("word"))
+    words = titles.select(F.explode("words").alias("word")).groupBy("word").count().join(inside.distinct(), "word", "left_semi")
+    return {r["word"]: r["count"] for r in words.orderBy(F.desc("count"), "word").limit(vocabulary).collect()}
 
 
 def judge_addresses(
-    pages: DataFrame, allow: Sequence[str], block: Sequence[str], unwanted: Sequence[str] = UNWANTED, vocabulary: int = 50_000
+    pages: DataFrame, allow: Sequence[str], block: Sequence[str], unwanted: Sequence[str] = UNWANTED, vocabulary: int = 200_000
 ) -> DataFrame:
     """A verdict for every row of ``pages`` (page_id, url, html): page_id, host, path, rule, verdict, score.
 
@@ -102,14 +114,18 @@ def judge_addresses(
     then ``score``, the classifier's probability that the address is unwanted,
     decides at a half.  Null and broken urls have an empty host and path and
     are allowed unless a rule says otherwise.  Word frequencies come from the
-    titles of all pages, whose ``vocabulary`` most frequent words are used.
+    whole titles of all pages; ``vocabulary`` bounds how many of the words found
+    inside host names are used.  Repeated rows are judged alike, and count as often
+    as they occur.
     """
-    counts = word_counts(F.regexp_extract("html", r"(?is)<title[^>]*>(.{0,1000}?)</title>", 1), pages, vocabulary)
-    usual = max(1, sum(counts.values()) // 1_000)
-    counts |= {w: max(usual, counts.get(w, 0)) for w in [*unwanted, *COMMON]}
     host, path = address_parts(F.col("url"))
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
+    topics = F.array(*map(F.lit, unwanted)) if unwanted else F.array().cast("array<string>")
+    shown = pages.select(host.alias("host"), path.alias("path"), F.coalesce(title_words(F.col("html")), F.array()).alias("words"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", rule)
+    counts = name_word_counts(shown, pages, vocabulary)
+    usual = max(1, sum(counts.values()) // 1_000)
+    counts |= {w: max(usual, counts.get(w, 0)) for w in [*unwanted, *COMMON]}
     listed = frozenset(unwanted)
 
     def reader():
@@ -120,15 +136,16 @@ def judge_addresses(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, seen = reader(), Counter()
         for batch in batches:
-            for host, path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for host, path, titled in zip(*(c.to_pylist() for c in batch.columns)):
                 words = read(host, path)
-                bad = any(w.lstrip("/") in listed for w in words)
+                bad = titled or any(w.lstrip("/") in listed for w in words)
                 seen[-1, bad] += 1
                 seen.update((zlib.crc32(w.encode()) % _BUCKETS, bad) for w in words)
         keys = list(seen)
         yield pa.RecordBatch.from_pydict({"bucket": [k[0] for k in keys], "bad": [k[1] for k in keys], "n": [seen[k] for k in keys]})
 
-    found = pages.select("host", "path").mapInArrow(count, "bucket long, bad boolean, n long").groupBy("bucket", "bad").agg(F.sum("n").alias("n"))
+    titled = F.size(F.array_intersect("words", topics)) >= 2
+    found = shown.select("host", "path", titled.alias("titled")).mapInArrow(count, "bucket long, bad boolean, n long").groupBy("bucket", "bad").agg(F.sum("n").alias("n"))
     table, rows = np.zeros((2, _BUCKETS)), np.ones(2)
     for r in found.collect():  # two rows for each bucket at most
         if r["bucket"] < 0:
@@ -137,7 +154,8 @@ def judge_addresses(
             table[int(r["bad"]), r["bucket"]] += r["n"]
     used = table.sum(0) > 0
     table += 0.1  # unseen words; the totals count only words that either side has
-    odds = np.where(used, np.log(table[1] / table[1][used].sum()) - np.log(table[0] / table[0][used].sum()), 0.0)
+    totals = np.maximum(table[:, used].sum(1, keepdims=True), 0.1)
+    odds = np.where(used, np.log(table[1] / totals[1]) - np.log(table[0] / totals[0]), 0.0)
     prior = float(np.log(rows[1] / rows[0]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
