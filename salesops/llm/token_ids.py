@@ -32,6 +32,7 @@ class TextEncoder:
         for token, i in vocabulary.items():
             self._id_bytes[i] = len(token)  # one character of a token stands for one byte
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -40,7 +41,9 @@ class TextEncoder:
         """Encode pieces not met yet.  Pieces that are empty or begin with white space stay unknown."""
         first, later = [], []
         for piece in new:
-            if piece[:1] == _FIRST:
+            if piece in self._earlier:
+                self._known[piece] = self._earlier[piece]
+            elif piece[:1] == _FIRST:
                 first.append(piece)
             elif piece and not piece[0].isspace():
                 later.append(piece)
@@ -58,8 +61,8 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self._known) > self._cached:
-            self._known.clear()
+        if len(self._known) > self._cached // 2:  # pieces not met again until the next time are forgotten
+            self._earlier, self._known = self._known, {}
         split, new = [], set()
         for text in texts:
             pieces = text.split(" ")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from salesops.llm import mixing, packing, token_files
+from salesops.llm import mixing, packing, token_files, token_ids
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,12 @@ def test_token_files_round_trip(docs, tokenizer, expected_ids):
         token_files.read_document(first.file, 0, files.dictionary + b"x")
 
 
+def test_ids_stay_the_same_while_pieces_are_forgotten(corpus, tokenizer, expected_ids):
+    encoder = token_ids.TextEncoder(tokenizer, cached=40)
+    for i, text, *_ in [*corpus, *corpus]:
+        assert [*np.frombuffer(encoder.encode([text or ""])[0], "<u4").tolist(), 0] == expected_ids[i]
+
+
 def test_packed_sequences_hold_every_id(docs, tokenizer, expected_ids):
     packed = packing.pack(packing.token_pieces(docs, tokenizer, 256), 256)
     pieces, places = defaultdict(list), defaultdict(list)
