@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document, under the language model and under word frequencies alone."""
     held_out = fold("doc_id") == 1
-    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out, F.col("lang"))
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     return scored.select("doc_id", held_out.alias("held_out"), *columns)
 
