@@ -43,6 +43,15 @@ def test_frequent_values_have_a_bound_and_miss_none(spark):
     assert b"-1" in found and len(found) <= 30
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    rows = [(i, f"a{i} b{i} c{i} d{i}") for i in range(9_000)] + [(9_000 + i, "one two three") for i in range(12)] + [(9_999, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = near_duplicates.shingle_counts(docs, 3)
+    slot = near_duplicates._slots(near_duplicates.shingles("one two three", near_duplicates.WordHashes()))
+    assert counts.sum() == 18_012 and counts[slot][0] >= 12
+    assert np.flatnonzero(near_duplicates.common_slots(docs, 3)).tolist() == slot.tolist()
+
+
 def test_near_duplicates(docs, corpus):
     sets = []
     for _, text, *_ in corpus:
