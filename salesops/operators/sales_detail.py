@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,38 +50,47 @@ def clean_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     return clean.join(product_categories(products), "product_id", "left").select(*SALE_RECORDS.names, "category")
 
 
+#: Sales that one task spreads over the levels of the cube.
+SALES_PER_TASK = 500_000
+
+
 def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly figures for every combination of region, sales rep and category, and every total over them.
 
     NULL in one of the three columns means all of its values; a sale without a
     value counts in the totals over that column only.  Levels with a category
-    count a sale once for each catalog row of its product.  Lines are summed up
-    by customer before they are spread over the levels.
+    count a sale once for each catalog row of its product.  All that a customer
+    buys in a month is brought to one task, which tells customers apart at every
+    level; only figures without customers are shuffled from there.
     """
-    sums = [
-        F.count("sale_id").alias("orders"), F.sum("amount").alias("revenue"), F.sum("cost").alias("cost"),
-    ]
-    monthly = sales.withColumn("month", month_start("sale_date"))
-    categories = products.where(F.col("category").isNotNull()).select("product_id", "category")
-    plain = monthly.groupBy("month", "region", "sales_rep", "customer_id").agg(*sums).withColumn("category", F.lit(None).cast("string"))
-    by_product = monthly.groupBy("month", "region", "sales_rep", "customer_id", "product_id").agg(*sums)
-    tables = [(plain, []), (by_product.join(categories, "product_id"), ["category"])]
-
-    cube = None
-    for table, fixed in tables:
-        free = [c for c in LEVELS[:2]]
-        chosen = [list(c) for n in range(3) for c in itertools.combinations(free, n)]
-        always = ["month", "customer_id", *fixed]
-        levels = table.groupingSets([always + c for c in chosen], "month", "customer_id", *fixed, *free).agg(
-            sum_or_zero("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
-            *[F.grouping(c).alias(f"_all_{c}") for c in free],
-        )
-        for c in free:
-            levels = levels.where((F.col(f"_all_{c}") == 1) | F.col(c).isNotNull())
-        levels = levels if fixed else levels.withColumn("category", F.lit(None).cast("string"))
-        cube = levels if cube is None else cube.unionByName(levels)
+    by_category = products.where(F.col("category").isNotNull()).groupBy("product_id", "category").agg(F.count("*").alias("times"))
+    categories = by_category.groupBy("product_id").agg(F.collect_list(F.struct("category", "times")).alias("categories"))
+    lines = sales.select(
+        month_start("sale_date").alias("month"), "region", "sales_rep", "customer_id", "product_id",
+        F.col("sale_id").isNotNull().cast("long").alias("orders"), "amount", "cost",
+    ).join(categories, "product_id", "left")
+    # Sales without a customer need not meet, so they are dealt out by product.
+    lines = lines.withColumn("spread", F.when(F.col("customer_id").isNull(), F.col("product_id")))
+    at_least = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buyer = ["month", "customer_id", "spread"]
+    lines = lines.repartition(max(at_least, -(-sales.count() // SALES_PER_TASK)), *buyer)
+
+    # The plain levels take each sale once, those with a category once for each catalog row.
+    every = F.struct(F.lit(None).cast("string").alias("category"), F.lit(1).cast("long").alias("times"))
+    lines = lines.select("*", F.inline(F.concat(F.array(every), F.coalesce("categories", F.array().cast("array<struct<category:string,times:bigint>>")))))
+    chosen = [c for n in range(3) for c in itertools.combinations(LEVELS[:2], n)]
+    given = [functools.reduce(Column.__and__, [F.col(c).isNotNull() for c in level], F.lit(True)) for level in chosen]
+    level = lambda columns: F.struct(*[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(f"_{c}") for c in LEVELS[:2]])
+    levels = F.array_compact(F.array(*[F.when(known, level(columns)) for known, columns in zip(given, chosen)]))
+    lines = lines.select(*buyer, "category", "times", "orders", "amount", "cost", F.inline(levels))
+    times = F.col("times")
+    buyers = lines.groupBy(*buyer, "category", *[f"_{c}" for c in LEVELS[:2]]).agg(
+        F.sum(F.col("orders") * times).alias("orders"), F.sum(F.col("amount") * times).alias("revenue"), F.sum(F.col("cost") * times).alias("cost"),
+    )
     money = lambda c: sum_or_zero(c).cast("decimal(18,2)").alias(c)
-    cube = cube.groupBy("month", *LEVELS).agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), money("revenue"), money("cost"))
+    cube = buyers.groupBy("month", *[F.col(f"_{c}").alias(c) for c in LEVELS[:2]], "category").agg(
+        F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), money("revenue"), money("cost")
+    )
     margin = safe_divide(F.col("revenue") - F.col("cost"), "revenue") * 100
     return cube.withColumn("margin_pct", margin)
 

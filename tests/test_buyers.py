@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesops.operators import buyers, sales_detail
 from salesops.plans import sales_detail as jobs
 from salesops.sources import tables
-from salesops.sources.schemas import SALE_RECORDS
+from salesops.sources.schemas import PRODUCTS, SALE_RECORDS
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
@@ -57,3 +57,15 @@ def test_clean_sales_reports_its_counts(spark, odd_dir, scratch):
         "original_lines": sales.count(), "clean_lines": sales.distinct().count(),
         "repeated_lines_removed": sales.count() - sales.distinct().count(),
     }
+
+
+def test_cube_shuffles_customers_once(spark):
+    day, one, two = dt.datetime(2024, 5, 3), Decimal("1.00"), Decimal("2.00")
+    sales = [("a", day, 1, 7, "Ann", "N", two, one), ("b", day, 1, 7, "Bo", "N", two, one), ("c", day, None, 7, None, "N", two, one), ("d", day, 2, 8, "Ann", None, two, one)]
+    products = [(7, "x", "Toys", one), (7, "x", "Toys", one), (7, "y", "Games", one), (8, "z", None, one)]
+    cube = sales_detail.sales_cube(spark.createDataFrame(sales, SALE_RECORDS), spark.createDataFrame(products, PRODUCTS))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "customer_id" in line for line in plan.splitlines()) == 1
+    got = {(r.region, r.sales_rep, r.category): (r.orders, r.customers, r.revenue) for r in cube.collect()}
+    assert got[None, None, None] == (4, 2, 8) and got["N", None, None] == (3, 1, 6) and got[None, "Ann", None] == (2, 2, 4)
+    assert got[None, None, "Toys"] == (6, 1, 12) and got["N", "Bo", "Games"] == (1, 1, 2) and len(got) == 18
