@@ -31,6 +31,9 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
+# Fields may hold line breaks, so a file is read by one task: exports are cut into files of so many lines.
+RECORDS_PER_FILE = 500_000
+
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 _CSV_OPTIONS = {
@@ -125,6 +128,7 @@ def write_csv_table(df: DataFrame, path: str, *, drop: Iterable[str] = ("row_seq
         df.select(*keep)
         .write.mode("errorifexists")
         .option("header", "true")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")

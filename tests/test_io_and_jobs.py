@@ -14,7 +14,7 @@ from salesops.operators import customers as cops
 from salesops.plans import customers as cplans
 from salesops.plans import sales as splans
 from salesops.plans.customer_batches import CustomerTable
-from salesops.sources import tables
+from salesops.sources import csv, tables
 from salesops.sources.csv import read_csv_export, read_csv_table, write_csv_table
 from salesops.sources.schemas import CLEAN_CUSTOMERS, RAW_CUSTOMERS, SALE_RECORDS, USER_EVENTS
 from salesops.streaming import jobs
@@ -30,6 +30,15 @@ def _write_text(path, name, text):
         fh.write(text)
 
 
+def test_long_exports_are_cut_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "RECORDS_PER_FILE", 2)
+    rows = spark.range(1, 6).select("id", F.col("id").cast("string").alias("name")).coalesce(1)
+    write_csv_table(rows, f"{scratch}/export")
+    back = read_csv_export(spark, f"{scratch}/export", rows.schema)
+    assert sorted_rows(back.collect()) == sorted_rows(rows.collect())
+    assert back.select(F.input_file_name()).distinct().count() == 3
+
+
 def test_csv_reader_tokens_quotes_and_file_order(spark, scratch):
     folder = f"{scratch}/customers"
     # CSV text made up for the test: quoting, missing-value tokens and a line break.
