@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import corpus_pipeline
@@ -38,6 +39,23 @@ def test_ids_stay_the_same_while_pieces_are_forgotten(corpus, tokenizer, expecte
         assert [*np.frombuffer(encoder.encode([text or ""])[0], "<u4").tolist(), 0] == expected_ids[i]
 
 
+def test_pieces_give_the_ids_of_whole_texts(tokenizer):
+    """Made-up texts of parts whose borders are easily taken for others."""
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000", "\x1c", "\x85", "a", "Bc", "é", "'", "'s", "''", "’", "1", "²", ".", "--", "«", "日本", "😀", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    plain = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_ids.TextEncoder(tokenizer).encode(texts)] == [x.ids for x in plain]
+
+
+def test_words_are_encoded_once_whatever_follows_them(tokenizer, monkeypatch):
+    encoder, encoded = token_ids.TextEncoder(tokenizer), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: encoded.extend(texts) or whole(texts))
+    encoder.encode(["the word word, word. (word) word\nword;\n\nword: word! word? word's word-word"])
+    assert "".join(encoded).count(" word") == 1 and "".join(encoded).count("word") == 2
+
+
 def test_packed_sequences_hold_every_id(docs, tokenizer, expected_ids):
     packed = packing.pack(packing.token_pieces(docs, tokenizer, 256), 256)
     pieces, places = defaultdict(list), defaultdict(list)
